@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.structure import structure_log_lines
+from loglens.sources.fs import path_exists
 from loglens.sources.tables import read_log_lines
 
 # The standard report run: an afternoon-to-evening range, ten-minute buckets, messages that
@@ -56,14 +57,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop's file system so any store works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def join_path(base: str, *parts: str) -> str:
     """Join path pieces with single slashes, keeping any URI scheme of ``base``."""
     out = base.rstrip("/")
