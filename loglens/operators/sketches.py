@@ -11,9 +11,11 @@ with the data, and partial sketches merge across tasks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from pyspark.sql import types as T
 from loglens.functions.parsing import utf16_length
 from loglens.operators.structure import with_body
 
+# Functions of this module run inside Python workers; ship them by value so workers need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_messages_by_level(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct bodies per level; ``rsd`` is the relative standard deviation.
