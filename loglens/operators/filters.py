@@ -14,9 +14,15 @@ from loglens.functions.timeofday import require_time_of_day
 
 
 def time_range_condition(start_ms: int, end_ms: int, tod_col: str = "tod_ms"):
-    """Strictly between the two bounds; ``start >= end`` selects nothing (no wrap at midnight)."""
+    """Strictly between the two bounds; ``start >= end`` selects nothing (no wrap at midnight).
+
+    Written as ``|2t - (start + end)| < end - start``, which for integers is exactly
+    ``start < t < end`` and is false when ``start >= end``. It references ``t`` once, so when
+    the optimizer pushes the filter down and inlines the time parsing, the parsing appears once
+    instead of twice.
+    """
     t = F.col(tod_col)
-    return (t > F.lit(start_ms)) & (t < F.lit(end_ms))
+    return F.abs(t * F.lit(2) - F.lit(start_ms + end_ms)) < F.lit(end_ms - start_ms)
 
 
 def filter_time_range(logs: DataFrame, start: str, end: str) -> DataFrame:
@@ -39,7 +45,7 @@ def filter_message_contains(logs: DataFrame, needle: str = "") -> DataFrame:
     """Rows whose message contains ``needle``, ignoring case; thread and logger are not searched."""
     if needle is None:
         raise ValueError("needle must be a string; use '' to match every message")
-    return logs.where(F.col("message").isNotNull() & contains_condition(needle))
+    return logs.where(contains_condition(needle))
 
 
 def filter_level(logs: DataFrame, level: str = "ERROR") -> DataFrame:
@@ -59,4 +65,4 @@ def filter_message_regex(logs: DataFrame, regex: str) -> DataFrame:
     real character. An invalid regex makes the job fail.
     """
     df = logs if "body" in logs.columns else logs.withColumn("body", body_col("message"))
-    return df.where(F.col("body").isNotNull() & regex_condition(regex))
+    return df.where(regex_condition(regex))

@@ -42,17 +42,16 @@ def level_counts(logs: DataFrame) -> DataFrame:
 
 
 def qualifying_in_range(logs: DataFrame, start: str, end: str, needle: str) -> DataFrame:
-    """Rows with all fields, strictly inside the range, whose message contains ``needle``."""
+    """Rows strictly inside the range whose message contains ``needle``.
+
+    A null time or message fails these tests by itself; a null level is left for the caller,
+    whose grouping or level test drops it, so no field is parsed more often than needed.
+    """
     start_ms = require_time_of_day(start, "start")
     end_ms = require_time_of_day(end, "end")
     if needle is None:
         raise ValueError("needle must be a string; use '' to match every message")
-    return logs.where(
-        F.col("level").isNotNull()
-        & F.col("message").isNotNull()
-        & time_range_condition(start_ms, end_ms)
-        & contains_condition(needle)
-    )
+    return logs.where(time_range_condition(start_ms, end_ms) & contains_condition(needle))
 
 
 def level_counts_in_range(logs: DataFrame, start: str, end: str, needle: str = "") -> DataFrame:
@@ -101,9 +100,20 @@ def one_interval_per_count(counts: DataFrame, keys: tuple[str, ...] = ()) -> Dat
 def top_error_intervals(
     logs: DataFrame, start: str, end: str, interval_s: int, needle: str = ""
 ) -> DataFrame:
-    """Buckets of matching ERROR lines, busiest first, one bucket per distinct count."""
+    """Buckets of matching ERROR lines, busiest first, one bucket per distinct count.
+
+    The bucket counts (at most one row per bucket of the day) are range-partitioned by count
+    once; that partitioning already clusters equal counts for the per-count minimum and orders
+    the partitions, so a sort inside each partition finishes the global order without another
+    exchange.
+    """
     counts = error_counts_by_interval(logs, start, end, interval_s, needle)
-    return one_interval_per_count(counts).orderBy(F.desc("n")).select("n", "interval_label")
+    by_count = counts.repartitionByRange(F.desc("n"))
+    return (
+        one_interval_per_count(by_count)
+        .sortWithinPartitions(F.desc("n"))
+        .select("n", "interval_label")
+    )
 
 
 def sort_by_count_desc(counts: DataFrame) -> DataFrame:
@@ -134,7 +144,6 @@ def rank_error_intervals(
     rows = with_body(logs).where(
         (F.col("level") == F.lit(level))
         & time_range_condition(start_ms, end_ms)
-        & F.col("body").isNotNull()
         & regex_condition(regex)
     )
     return rank_intervals(count_by_bucket(rows, start, interval_s))
@@ -178,7 +187,6 @@ def level_distribution_by_interval(
     rows = with_body(logs).where(
         F.col("level").isNotNull()
         & time_range_condition(start_ms, end_ms)
-        & F.col("body").isNotNull()
         & regex_condition(regex)
     )
     return count_by_bucket(rows, start, interval_s, keys=("level",)).select(
