@@ -286,8 +286,10 @@ def run_stream_late_line_drop(
     """ERROR lines per event-time bucket, dropping lines that arrive more than
     ``allowed_lateness`` behind the latest event time seen (the watermark).
 
-    The watermark also lets Spark drop the state of buckets that can no longer change, so state
-    stays bounded however long the stream runs.
+    A line is dropped when its event time is behind the watermark in force when its
+    micro-batch starts (the watermark computed at the end of the previous batch). The watermark
+    also lets Spark drop the state of buckets that can no longer change, so state stays bounded
+    however long the stream runs.
     """
     ckpt, sink = _dirs(work_dir, "late_drop")
     # Watermarks need an instant; read the wall-clock event time as UTC so the windows do not
