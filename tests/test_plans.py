@@ -45,7 +45,7 @@ def test_partial_aggregation_before_each_hash_exchange(spark, job):
     for i, ln in enumerate(lines):
         if ln.startswith("Exchange"):
             # The child of every shuffle is the map-side (partial) aggregate.
-            assert lines[i + 1].startswith("HashAggregate"), lines
+            assert lines[i + 1].startswith(("HashAggregate", "SortAggregate", "ObjectHashAggregate")), lines
 
 
 def test_scan_reads_only_needed_columns(spark):
