@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 from loglens.operators import files as file_ops
 from loglens.operators import manifest, patterns, reports, settings, stats
 from loglens.operators.ordering import with_global_position
-from loglens.plans.common import (
-    DEFAULT_END,
-    DEFAULT_INTERVAL_S,
-    DEFAULT_NEEDLE,
-    DEFAULT_REGEX,
-    DEFAULT_START,
-    new_run_dir,
-    parsed_log_lines,
-)
+from loglens.plans.common import DEFAULT_NEEDLE, DEFAULT_REGEX, new_run_dir, parsed_log_lines
 from loglens.sources import report_text
 from loglens.sources.tables import (
     read_interval_count_lines,

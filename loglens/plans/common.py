@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.structure import structure_log_lines
-from loglens.sources.fs import path_exists
 from loglens.sources.tables import read_log_lines
 
 # The standard report run: an afternoon-to-evening range, ten-minute buckets, messages that
@@ -48,15 +47,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/loglens-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can look at a local folder (tests only)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def join_path(base: str, *parts: str) -> str:
     """Join path pieces with single slashes, keeping any URI scheme of ``base``."""
     out = base.rstrip("/")
