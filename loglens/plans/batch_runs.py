@@ -35,6 +35,7 @@ from loglens.plans.common import (
 from loglens.sources.fs import path_exists
 from loglens.sources.report_text import write_report_csv
 from loglens.sources.tables import read_log_files, read_log_lines
+from loglens.sources.text import scan_log_lines
 
 REPORT_FOLDERS = ("output1", "output2_1", "output2", "output3", "output4")
 
@@ -65,7 +66,7 @@ class MalformedInputError(ValueError):
 
 def run_all_reports(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | str,
     output_dir: str,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
@@ -82,7 +83,9 @@ def run_all_reports(
     * ``output3`` -- lines per level.
     * ``output4`` -- message characters per timestamp (many ordered part files at scale).
 
-    ``lines`` needs ``file_path``, ``byte_offset`` and ``line``. With ``on_error='fail'`` a
+    ``lines`` is a DataFrame with ``file_path``, ``byte_offset`` and ``line`` (a table of
+    collected lines), or a path of plain or gzip text log files, a folder or a glob (their
+    lines have no byte offset). With ``on_error='fail'`` a
     line lacking a required field stops the run before anything is written; with ``'drop'``
     such lines go to ``quarantine`` with their reason. ``fold_noon`` reads 12:xx as 00:xx in
     the lines and in both bounds. The parsed lines are persisted so the six passes read the
@@ -98,6 +101,8 @@ def run_all_reports(
     start_text, end_text = _ms_text(start_ms), _ms_text(end_ms)
     if path_exists(spark, output_dir):
         raise FileExistsError(f"output folder already exists: {output_dir}")
+    if isinstance(lines, str):
+        lines = scan_log_lines(spark, lines).withColumn("byte_offset", F.lit(None).cast("long"))
 
     logs = with_time_of_day(structure_log_lines(lines), fold_noon=fold_noon).select(
         "file_path", "byte_offset", "line", "time_text", "level", "message", "tod_ms"

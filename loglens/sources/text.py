@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from loglens.functions.parsing import strip_trailing_cr
 
 
-def scan_log_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def scan_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per text line: ``file_path`` and ``line`` (empty lines stay empty strings)."""
     raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         strip_trailing_cr("value").alias("line"),
     )
+
+
+def read_saved_report_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of saved report files (``report_path``, ``line``), ready for the report parsers."""
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(
+        F.col("_metadata.file_path").alias("report_path"),
+        strip_trailing_cr("value").alias("line"),
+    )

@@ -16,7 +16,7 @@ from loglens.operators.ordering import with_global_position
 from loglens.operators.structure import malformed_log_lines, structure_log_lines
 from loglens.plans.batch_runs import MalformedInputError, run_all_reports
 from loglens.sources.report_text import read_interval_counts, saved_report_line_check
-from loglens.sources.text import scan_log_files
+from loglens.sources.text import read_saved_report_files, scan_log_lines
 
 # Made-up log lines covering the awkward cases: lines on both bounds, case folding, the logger
 # holding the needle, a millisecond bucket edge, a second separator, tied bucket counts, a
@@ -161,7 +161,7 @@ def test_text_files_plain_gzip_crlf(spark):
         fh.write(b"10:00:00.000 [t] INFO  a - one\r\n\r\n  lead\r\ninner\rcr\n")
     with gzip.open(os.path.join(folder, "app.2026-03-03.0.log.gz"), "wb") as fh:
         fh.write("10:00:01.000 [t] WARN  a - two \U0001F600\n".encode())
-    rows = scan_log_files(spark, os.path.join(folder, "*")).collect()
+    rows = scan_log_lines(spark, os.path.join(folder, "*")).collect()
     got = sorted((os.path.basename(r["file_path"]), r["line"]) for r in rows)
     assert got == [
         ("app.2026-03-02.0.log", ""),
@@ -235,3 +235,18 @@ def test_global_positions_follow_the_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
     numbered = with_global_position(df, [F.asc("k")]).collect()
     assert sorted((r["pos"], r["k"]) for r in numbered) == [(i + 1, i) for i in range(5000)]
+
+
+def test_saved_report_files_and_text_logs_feed_the_jobs(spark):
+    folder = tempfile.mkdtemp(prefix="saved-")
+    with open(os.path.join(folder, "part-00000"), "w") as fh:
+        fh.write("10:00:00-10:00:20,2\n10:00:20-10:00:40,x\n10:00:40-10:01:00,2\n")
+    got = read_interval_counts(read_saved_report_files(spark, folder)).select("interval_label", "n").collect()
+    assert sorted(map(tuple, got)) == [("10:00:00-10:00:20", 2), ("10:00:40-10:01:00", 2)]
+    logs = tempfile.mkdtemp(prefix="textlogs-")
+    with open(os.path.join(logs, "app.2026-03-02.0.log"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(EDGE_LOG) + "\n")
+    out = os.path.join(tempfile.mkdtemp(prefix="reports-"), "run")
+    run_all_reports(spark, logs, out, start="10:00:00.500", end="10:01:30.000", interval_s=20, needle="disk")
+    for name, expected in EXPECTED_FILES.items():
+        assert _read_lines(os.path.join(out, name)) == expected, name
