@@ -7,18 +7,21 @@ folder (``spark.checkpoint.dir``). No run writes into an existing output folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.functions.timeofday import fold_noon_ms, require_time_of_day
+from loglens.functions.parsing import tod_ms_col, utf16_length
+from loglens.functions.timeofday import fold_noon_col, fold_noon_ms, require_time_of_day
+from loglens.operators.filters import contains_condition, time_range_condition
 from loglens.operators import files as file_ops
 from loglens.operators import reports
 from loglens.operators.manifest import date_from_file_name, event_time_col
 from loglens.operators.structure import (
     REQUIRED_FIELDS,
+    bucket_start_col,
     check_interval,
+    interval_label_col,
     drop_malformed,
     malformed_log_lines,
     structure_log_lines,
@@ -64,6 +67,22 @@ class MalformedInputError(ValueError):
 # All reports ---------------------------------------------------------------------------------
 
 
+def report_summary(logs: DataFrame, needle: str) -> DataFrame:
+    """The one aggregate all five reports derive from.
+
+    One row per (``time_text``, ``level``, ``matches``): ``n`` lines and ``n_chars``, the UTF-16
+    length of the messages of matching lines. ``matches`` says whether the message holds
+    ``needle``. The time of day is a function of ``time_text`` and a missing message implies a
+    missing ``time_text``, so every report and the check for missing fields can be computed from
+    this table, which is far smaller than the lines.
+    """
+    matches = F.coalesce(contains_condition(needle), F.lit(False))
+    return logs.groupBy("time_text", "level", matches.alias("matches")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(matches, utf16_length("message"))).cast("long").alias("n_chars"),
+    )
+
+
 def run_all_reports(
     spark: SparkSession,
     lines: DataFrame | str,
@@ -85,61 +104,70 @@ def run_all_reports(
 
     ``lines`` is a DataFrame with ``file_path``, ``byte_offset`` and ``line`` (a table of
     collected lines), or a path of plain or gzip text log files, a folder or a glob (their
-    lines have no byte offset). With ``on_error='fail'`` a
-    line lacking a required field stops the run before anything is written; with ``'drop'``
-    such lines go to ``quarantine`` with their reason. ``fold_noon`` reads 12:xx as 00:xx in
-    the lines and in both bounds. The parsed lines are persisted so the six passes read the
-    input once. Returns one row per report folder with its line count, read from the files.
+    lines have no byte offset). With ``on_error='fail'`` a line lacking a required field stops
+    the run before anything is written; with ``'drop'`` such lines go to ``quarantine`` with
+    their reason. ``fold_noon`` reads 12:xx as 00:xx in the lines and in both bounds.
+
+    The lines are read once into :func:`report_summary`, checkpointed to the shared folder; the
+    check and all five reports read that summary. Drop mode reads the lines a second time to
+    write only the malformed ones. Returns one row per report folder with its line count, read
+    from the written files.
     """
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
-    check_interval(interval_s)
+    width_ms = check_interval(interval_s)
     start_ms = require_time_of_day(start, "start")
     end_ms = require_time_of_day(end, "end")
     if fold_noon:
         start_ms, end_ms = fold_noon_ms(start_ms), fold_noon_ms(end_ms)
-    start_text, end_text = _ms_text(start_ms), _ms_text(end_ms)
     if path_exists(spark, output_dir):
         raise FileExistsError(f"output folder already exists: {output_dir}")
     if isinstance(lines, str):
         lines = scan_log_lines(spark, lines).withColumn("byte_offset", F.lit(None).cast("long"))
 
-    logs = with_time_of_day(structure_log_lines(lines), fold_noon=fold_noon).select(
-        "file_path", "byte_offset", "line", "time_text", "level", "message", "tod_ms"
+    logs = structure_log_lines(lines)
+    summary = report_summary(logs, needle).withColumn("tod_ms", tod_ms_col("time_text"))
+    if fold_noon:
+        summary = summary.withColumn("tod_ms", fold_noon_col("tod_ms"))
+    summary = summary.checkpoint(eager=True)
+
+    missing = summary.where(F.col("tod_ms").isNull() | F.col("level").isNull())
+    if on_error == "fail":
+        first = missing.select("time_text", "tod_ms").take(1)
+        if first:
+            field = "tod_ms" if first[0]["tod_ms"] is None else "level"
+            raise MalformedInputError(f"a line lacks {field} (time text {first[0]['time_text']!r}); nothing written")
+    else:
+        bad = malformed_log_lines(with_time_of_day(logs, fold_noon=fold_noon))
+        bad.select("file_path", "byte_offset", "line", "reason").write.mode("errorifexists").parquet(
+            join_path(output_dir, "quarantine")
+        )
+
+    in_range = time_range_condition(start_ms, end_ms) & F.col("matches")
+    levels = summary.where(F.col("level").isNotNull())
+    output1 = levels.where(in_range).groupBy("level").agg(F.sum("n").cast("long").alias("n"))
+    output3 = levels.groupBy("level").agg(F.sum("n").cast("long").alias("n"))
+    buckets = (
+        summary.where(in_range & (F.col("level") == F.lit("ERROR")))
+        .groupBy(bucket_start_col("tod_ms", start_ms, width_ms).alias("bucket_start_ms"))
+        .agg(F.sum("n").cast("long").alias("n"))
+        .withColumn("interval_label", interval_label_col("bucket_start_ms", width_ms))
+    )
+    output2 = reports.one_interval_per_count(buckets)
+    output4 = (
+        summary.where(F.col("matches") & F.col("time_text").isNotNull())
+        .groupBy("time_text")
+        .agg(F.sum("n_chars").cast("long").alias("n_chars"))
     )
-    logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = malformed_log_lines(logs)
-        if on_error == "fail":
-            first = bad.select("file_path", "byte_offset", "reason").take(1)
-            if first:
-                r = first[0]
-                raise MalformedInputError(
-                    f"line at {r['file_path']}:{r['byte_offset']} lacks {r['reason']}; nothing written"
-                )
-        else:
-            bad.select("file_path", "byte_offset", "line", "reason").write.mode("errorifexists").parquet(
-                join_path(output_dir, "quarantine")
-            )
-        outputs = {
-            "output1": (reports.level_counts_in_range(logs, start_text, end_text, needle), "level", "n", [("level", True)], True),
-            "output2_1": (
-                reports.error_counts_by_interval(logs, start_text, end_text, interval_s, needle),
-                "interval_label", "n", [("interval_label", True)], True,
-            ),
-            "output2": (
-                reports.top_error_intervals(logs, start_text, end_text, interval_s, needle),
-                "n", "interval_label", [("n", False)], True,
-            ),
-            "output3": (reports.level_counts(logs), "level", "n", [("level", True)], True),
-            "output4": (
-                reports.char_counts_by_timestamp(logs, needle), "time_text", "n_chars", [("time_text", True)], False,
-            ),
-        }
-        for name, (df, key, value, order, single) in outputs.items():
-            write_report_csv(spark, df, join_path(output_dir, name), key, value, order, single_file=single)
-    finally:
-        logs.unpersist()
+    outputs = {
+        "output1": (output1, "level", "n", [("level", True)], True),
+        "output2_1": (buckets, "interval_label", "n", [("interval_label", True)], True),
+        "output2": (output2, "n", "interval_label", [("n", False)], True),
+        "output3": (output3, "level", "n", [("level", True)], True),
+        "output4": (output4, "time_text", "n_chars", [("time_text", True)], False),
+    }
+    for name, (df, key, value, order, single) in outputs.items():
+        write_report_csv(spark, df, join_path(output_dir, name), key, value, order, single_file=single)
     counts = [
         spark.read.text(join_path(output_dir, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"
@@ -152,13 +180,6 @@ def run_all_reports(
     return result
 
 
-def _ms_text(ms: int) -> str:
-    h, rest = divmod(ms, 3_600_000)
-    m, rest = divmod(rest, 60_000)
-    s, milli = divmod(rest, 1000)
-    return f"{h:02d}:{m:02d}:{s:02d}.{milli:03d}"
-
-
 def run_all_reports_job(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
     """All five reports over every collected line, with the standard parameters."""
     lines = read_log_lines(spark, tables_dir).select("file_path", "byte_offset", "line")
@@ -185,27 +206,27 @@ def ingest_log_events(
     date in the file name and their service from the manifest. Everything else goes to the
     quarantine with ``file_path``, ``byte_offset``, ``line`` and ``reason``. Returns the two
     folders.
+
+    The two outputs are written by two passes over the lines rather than by caching the parsed
+    table: each pass reads only the columns it needs, and nothing the size of the input is held
+    in executor memory or local disk.
     """
     events_dir, quarantine_dir = join_path(output_dir, "events"), join_path(output_dir, "quarantine")
     for d in (events_dir, quarantine_dir):
         if path_exists(spark, d):
             raise FileExistsError(f"output folder already exists: {d}")
-    parsed = parse_events(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        services = files.select("file_path", "service")
-        events = drop_malformed(parsed).join(services, "file_path", "left")
-        (
-            events.select(*EVENT_COLUMNS, *extra)
-            .repartition("log_date")
-            .write.mode("errorifexists")
-            .partitionBy("log_date")
-            .parquet(events_dir)
-        )
-        malformed_log_lines(parsed).select("file_path", "byte_offset", "line", "reason").write.mode(
-            "errorifexists"
-        ).parquet(quarantine_dir)
-    finally:
-        parsed.unpersist()
+    parsed = parse_events(lines)
+    services = files.select("file_path", "service")
+    events = drop_malformed(parsed).join(services, "file_path", "left")
+    (
+        events.select(*EVENT_COLUMNS, *extra)
+        .write.mode("errorifexists")
+        .partitionBy("log_date")
+        .parquet(events_dir)
+    )
+    malformed_log_lines(parsed).select("file_path", "byte_offset", "line", "reason").write.mode(
+        "errorifexists"
+    ).parquet(quarantine_dir)
     return events_dir, quarantine_dir
 
 
@@ -270,18 +291,14 @@ def ingest_new_files(
     run_id = _next_run_id(spark, target_dir)
     batch = lines.join(todo.select("file_path", F.col("arrived_at").alias("file_arrived_at")), "file_path")
     parsed = parse_events(batch).withColumn("run_id", F.lit(run_id).cast("long"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        services = files.select("file_path", "service")
-        events = drop_malformed(parsed).join(services, "file_path", "left")
-        events.select(*EVENT_COLUMNS, "file_arrived_at", "run_id").write.mode("append").partitionBy(
-            "run_id"
-        ).parquet(join_path(target_dir, "events"))
-        malformed_log_lines(parsed).select("file_path", "byte_offset", "line", "reason", "run_id").write.mode(
-            "append"
-        ).partitionBy("run_id").parquet(join_path(target_dir, "quarantine"))
-    finally:
-        parsed.unpersist()
+    services = files.select("file_path", "service")
+    events = drop_malformed(parsed).join(services, "file_path", "left")
+    events.select(*EVENT_COLUMNS, "file_arrived_at", "run_id").write.mode("append").partitionBy(
+        "run_id"
+    ).parquet(join_path(target_dir, "events"))
+    malformed_log_lines(parsed).select("file_path", "byte_offset", "line", "reason", "run_id").write.mode(
+        "append"
+    ).partitionBy("run_id").parquet(join_path(target_dir, "quarantine"))
     if commit:
         todo.select("file_path", "arrived_at", F.lit(run_id).cast("long").alias("run_id")).coalesce(1).write.mode(
             "append"
@@ -330,26 +347,55 @@ def incremental_ingest_with_restart_job(spark: SparkSession, tables_dir: str, fi
 # Late lines ----------------------------------------------------------------------------------
 
 UPSERT_COLUMNS = ["file_path", "byte_offset", "event_time", "level", "message", "received_at"]
+POSITION_KEYS = ["log_date", "file_path", "byte_offset"]
 
 
 def event_rows_by_position(lines: DataFrame) -> DataFrame:
     """One event per file position: the earliest received copy, parsed, if it is an event."""
     unique = file_ops.dedupe_resent_lines(lines)
-    return drop_malformed(parse_events(unique), REQUIRED_FIELDS).select(*UPSERT_COLUMNS)
+    return drop_malformed(parse_events(unique), REQUIRED_FIELDS).select("log_date", *UPSERT_COLUMNS)
+
+
+def write_event_table(events: DataFrame, table_dir: str) -> None:
+    """Write an event table keyed by file position, partitioned by ``log_date``."""
+    events.write.mode("errorifexists").partitionBy("log_date").parquet(table_dir)
+
+
+# A late batch touching more dates than this is merged without partition pruning.
+MAX_PRUNED_DATES = 10_000
 
 
 def upsert_late_lines(spark: SparkSession, table_dir: str, late_lines: DataFrame) -> DataFrame:
     """Merge late and re-sent lines into the event table at ``table_dir`` by file position.
 
-    Positions already in the table are left as they are; new positions are appended. The new
-    positions are found with an anti join on (file_path, byte_offset) and appended as a new
-    part of the table, so existing files are never rewritten.
+    Positions already in the table are left as they are; new positions are appended as new
+    files, so existing files are never rewritten. The table is partitioned by ``log_date`` and
+    the date is part of the position key, so only the partitions of the late batch's dates are
+    read to find positions already present (the dates are few; their number is checked).
     """
-    existing = spark.read.parquet(table_dir).select("file_path", "byte_offset")
-    late = event_rows_by_position(late_lines)
-    new_rows = late.join(existing, ["file_path", "byte_offset"], "left_anti")
-    new_rows = new_rows.checkpoint(eager=True)
-    new_rows.write.mode("append").parquet(table_dir)
+    late = event_rows_by_position(late_lines).checkpoint(eager=True)
+    dates = late.select("log_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()
+    existing = spark.read.parquet(table_dir).select(*POSITION_KEYS)
+    if len(dates) <= MAX_PRUNED_DATES:
+        values = [r[0] for r in dates if r[0] is not None]
+        keep = F.col("log_date").isin(values) if values else F.lit(False)
+        if any(r[0] is None for r in dates):
+            keep = keep | F.col("log_date").isNull()
+        existing = existing.where(keep)
+    keys = late.select(*POSITION_KEYS)
+    same = (
+        existing["log_date"].eqNullSafe(keys["log_date"])
+        & (existing["file_path"] == keys["file_path"])
+        & (existing["byte_offset"] == keys["byte_offset"])
+    )
+    present = existing.join(keys, same, "left_semi")
+    again = (
+        late["log_date"].eqNullSafe(present["log_date"])
+        & (late["file_path"] == present["file_path"])
+        & (late["byte_offset"] == present["byte_offset"])
+    )
+    new_rows = late.join(present, again, "left_anti").checkpoint(eager=True)
+    new_rows.write.mode("append").partitionBy("log_date").parquet(table_dir)
     return spark.read.parquet(table_dir).select(*UPSERT_COLUMNS)
 
 
@@ -358,5 +404,5 @@ def upsert_late_lines_job(spark: SparkSession, tables_dir: str, cutoff: str = "2
     lines = read_log_lines(spark, tables_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     table_dir = join_path(new_run_dir(spark, "upsert"), "events")
-    event_rows_by_position(lines.where(F.col("received_at") < cut)).write.mode("errorifexists").parquet(table_dir)
+    write_event_table(event_rows_by_position(lines.where(F.col("received_at") < cut)), table_dir)
     return upsert_late_lines(spark, table_dir, lines.where(F.col("received_at") >= cut))

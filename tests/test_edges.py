@@ -250,3 +250,27 @@ def test_saved_report_files_and_text_logs_feed_the_jobs(spark):
     run_all_reports(spark, logs, out, start="10:00:00.500", end="10:01:30.000", interval_s=20, needle="disk")
     for name, expected in EXPECTED_FILES.items():
         assert _read_lines(os.path.join(out, name)) == expected, name
+
+
+def test_merging_late_lines_twice_adds_nothing(spark):
+    from loglens.plans.batch_runs import event_rows_by_position, upsert_late_lines, write_event_table
+
+    early = dt.datetime(2026, 3, 2, 23, 0)
+    late = dt.datetime(2026, 3, 20, 0, 0)
+    rows = [
+        ("h", "/logs/h/app.2026-03-02.0.log", 0, "10:00:00.000 [t] INFO  a - kept", early),
+        ("h", "/logs/h/app.2026-03-02.0.log", 0, "10:00:00.000 [t] INFO  a - kept", late),
+        ("h", "/logs/h/app.2026-03-02.0.log", 40, "10:00:01.000 [t] WARN  a - new", late),
+        ("h", "/logs/h/undated.log", 0, "10:00:02.000 [t] INFO  a - no date", late),
+    ]
+    df = spark.createDataFrame(rows, "host string, file_path string, byte_offset long, line string, received_at timestamp_ntz")
+    table = os.path.join(tempfile.mkdtemp(prefix="events-"), "events")
+    write_event_table(event_rows_by_position(df.where(F.col("received_at") < F.lit(late))), table)
+    late_rows = df.where(F.col("received_at") >= F.lit(late))
+    first = sorted((r["file_path"], r["byte_offset"], r["received_at"]) for r in upsert_late_lines(spark, table, late_rows).collect())
+    second = sorted((r["file_path"], r["byte_offset"], r["received_at"]) for r in upsert_late_lines(spark, table, late_rows).collect())
+    assert first == second == [
+        ("/logs/h/app.2026-03-02.0.log", 0, early),
+        ("/logs/h/app.2026-03-02.0.log", 40, late),
+        ("/logs/h/undated.log", 0, late),
+    ]
