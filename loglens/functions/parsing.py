@@ -103,3 +103,16 @@ def utf16_length(text: str | Column) -> Column:
     Spark's ``length`` counts code points, so the text is encoded as UTF-16 and its bytes halved.
     """
     return F.shiftright(F.octet_length(F.encode(_col(text), "UTF-16BE")), 1).cast("long")
+
+
+def logger_col(text: str | Column = "text") -> Column:
+    """The logger: the last blank-separated token before the first ``" - "``.
+
+    Null without a separator, or when the text before it has fewer than four tokens (time,
+    thread, level, logger), so a line whose logger is missing does not report its level.
+    """
+    text = _col(text)
+    tokens = F.split(F.trim(F.substring_index(text, MESSAGE_SEPARATOR, 1)), " +")
+    return F.when(
+        (F.instr(text, MESSAGE_SEPARATOR) > 0) & (F.size(tokens) >= 4), F.element_at(tokens, -1)
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.parsing import utf16_length
+from loglens.functions.parsing import logger_col, strip_trailing_cr, utf16_length
 from loglens.functions.timeofday import fold_noon_col, fold_noon_ms, format_hms, require_time_of_day
 from loglens.operators.filters import contains_condition, time_range_condition
 from loglens.operators.structure import REQUIRED_FIELDS, with_body
@@ -103,3 +103,18 @@ def noon_fold_differences(
         )
         .where((F.col("n_24h") > 0) | (F.col("n_folded") > 0))
     )
+
+
+def error_counts_by_logger(lines: DataFrame, level: str = "ERROR") -> DataFrame:
+    """Per logger: lines, ERROR lines and their share, so noisy components stand out."""
+    parsed = lines.select(
+        logger_col(strip_trailing_cr("line")).alias("logger"), F.col("level")
+    ).where(F.col("logger").isNotNull())
+    return (
+        parsed.groupBy("logger")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(F.col("level") == F.lit(level), 1)).alias("n_errors"),
+        )
+        .withColumn("error_share", F.col("n_errors").cast("double") / F.col("n_lines"))
+    )

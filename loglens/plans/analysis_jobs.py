@@ -146,6 +146,11 @@ def noon_fold_differences_job(
     return stats.noon_fold_differences(parsed_log_lines(spark, tables_dir), start, end, needle)
 
 
+def error_counts_by_logger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, ERROR lines and ERROR share per logger name."""
+    return stats.error_counts_by_logger(parsed_log_lines(spark, tables_dir))
+
+
 # Stored settings -----------------------------------------------------------------------------
 
 

@@ -246,3 +246,12 @@ UPSERT_LATE_LINES_SQL = f"""WITH {UPSERT_LATE_LINES_SQL}
 SELECT file_path, byte_offset, CAST({FILE_DATE_SQL} AS TIMESTAMP) + to_milliseconds(tod_ms) AS event_time,
   level, message, received_at
 FROM parsed WHERE tod_ms IS NOT NULL AND level IS NOT NULL AND message IS NOT NULL"""
+
+ERROR_COUNTS_BY_LOGGER_SQL = f"""WITH {PARSED_LINES_CTE},
+p AS (SELECT level, instr(t, ' - ') AS sep, regexp_split_to_array(trim(split_part(t, ' - ', 1), ' '), ' +') AS tk
+      FROM (SELECT *, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS t
+            FROM parsed)),
+l AS (SELECT level, CASE WHEN sep > 0 AND len(tk) >= 4 THEN tk[-1] END AS logger FROM p)
+SELECT logger, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE level = 'ERROR') AS BIGINT) AS n_errors,
+  CAST(count(*) FILTER (WHERE level = 'ERROR') AS DOUBLE) / count(*) AS error_share
+FROM l WHERE logger IS NOT NULL GROUP BY logger"""
