@@ -35,3 +35,12 @@ def with_global_position(df: DataFrame, order: list, pos_col: str = "pos") -> Da
         .withColumn(pos_col, (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("long"))
         .drop("_part", "_rid", "_before", "_first")
     )
+
+
+def sort_report_by_key(report: DataFrame, key: str) -> DataFrame:
+    """Number a report's rows by its text key in ascending binary (UTF-8 byte) order.
+
+    This is the order a single sorted output file has; ``pos`` runs 1..n without gaps when the
+    keys are distinct. Works for reports of any size (see :func:`with_global_position`).
+    """
+    return with_global_position(report, [F.asc(key)])

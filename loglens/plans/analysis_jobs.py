@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import files as file_ops
 from loglens.operators import manifest, patterns, reports, settings, stats
-from loglens.operators.ordering import with_global_position
+from loglens.operators.ordering import sort_report_by_key
 from loglens.plans.common import DEFAULT_NEEDLE, DEFAULT_REGEX, new_run_dir, parsed_log_lines
 from loglens.sources import report_text
 from loglens.sources.tables import (
@@ -220,7 +220,7 @@ def sort_report_by_key_job(spark: SparkSession, tables_dir: str, needle: str = D
     counts = reports.char_counts_by_timestamp(parsed_log_lines(spark, tables_dir), needle).select(
         "time_text", "n_chars"
     )
-    return with_global_position(counts, [F.asc("time_text")]).select("pos", "time_text", "n_chars")
+    return sort_report_by_key(counts, "time_text").select("pos", "time_text", "n_chars")
 
 
 def write_report_csv_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
