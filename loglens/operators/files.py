@@ -150,29 +150,36 @@ def is_continuation(line: str = "line"):
 def group_multiline_errors(lines: DataFrame, chunk_bytes: int = OFFSET_CHUNK_BYTES) -> DataFrame:
     """Attach stack-trace continuation lines to the nearest earlier ordinary line of the file.
 
-    Re-sent copies count once. Within each (file, byte chunk) a running maximum finds the last
-    head line before each continuation; continuations at the top of a chunk take the last head
-    of the earlier chunks, found by a running maximum over one summary row per chunk.
+    Re-sent copies count once. Lines are hash-partitioned once by (file, byte chunk); that one
+    shuffle serves both the removal of copies and the ordered pass, in which a running maximum
+    finds the last head line before each continuation. Continuations at the top of a chunk take
+    the last head of the earlier chunks, found by a running maximum over one summary row per
+    chunk.
     """
-    unique = dedupe_resent_lines(lines).select(
-        "file_path", "byte_offset", strip_trailing_cr("line").alias("line")
-    )
-    rows = unique.withColumns(
-        {
-            "_cont": is_continuation("line"),
-            "_chunk": F.floor(F.col("byte_offset") / F.lit(chunk_bytes)),
-        }
-    ).withColumn(
+    chunked = lines.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)))
+    best = F.min(F.struct("received_at", F.col("line").alias("line")))
+    unique = (
+        chunked.repartition("file_path", "_chunk")
+        .groupBy("file_path", "_chunk", "byte_offset")
+        .agg(best.alias("_b"))
+        .select("file_path", "_chunk", "byte_offset", strip_trailing_cr(F.col("_b.line")).alias("line"))
+    )
+    rows = unique.withColumn("_cont", is_continuation("line")).withColumn(
         "_head",
         F.when(~F.col("_cont"), F.struct(F.col("byte_offset").alias("off"), level_col("line").alias("level"))),
     )
-    in_chunk = Window.partitionBy("file_path", "_chunk").orderBy("byte_offset").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    chunk = Window.partitionBy("file_path", "_chunk")
+    rows = rows.withColumns(
+        {
+            "_local_head": F.max("_head").over(
+                chunk.orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+            "_chunk_head": F.max("_head").over(chunk),
+        }
     )
-    rows = rows.withColumn("_local_head", F.max("_head").over(in_chunk))
     carry = (
         rows.groupBy("file_path", "_chunk")
-        .agg(F.max("_head").alias("_chunk_head"))
+        .agg(F.max("_chunk_head").alias("_chunk_head"))
         .withColumn(
             "_carry_head",
             F.max("_chunk_head").over(
@@ -181,10 +188,8 @@ def group_multiline_errors(lines: DataFrame, chunk_bytes: int = OFFSET_CHUNK_BYT
         )
         .select("file_path", "_chunk", "_carry_head")
     )
-    conts = rows.where(F.col("_cont"))
-    conts = conts.join(carry, ["file_path", "_chunk"], "left").withColumn(
-        "_owner", F.coalesce("_local_head", "_carry_head")
-    )
+    conts = rows.where(F.col("_cont")).join(carry, ["file_path", "_chunk"], "left")
+    conts = conts.withColumn("_owner", F.coalesce("_local_head", "_carry_head"))
     return (
         conts.where(F.col("_owner").isNotNull())
         .groupBy("file_path", F.col("_owner.off").alias("byte_offset"), F.col("_owner.level").alias("level"))
