@@ -159,14 +159,19 @@ _LINE_SCHEMA = T.StructType(
 def _pass_first_copy(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Pass one copy of a position the first time it arrives; drop every later copy.
 
-    Copies arriving in the same batch: the earliest received, then the smallest line.
+    Copies arriving in the same batch: the earliest received, then the smallest line. Most
+    positions arrive once, so the single-row case skips all pandas work.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+    if state.exists:
         return
-    first = rows.sort_values(["received_at", "line"], kind="mergesort").head(1)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if rows.empty:
+        return
+    if len(rows) > 1:
+        rows = rows.sort_values(["received_at", "line"], kind="mergesort").head(1)
     state.update((True,))
-    yield first[[f.name for f in _LINE_SCHEMA.fields]]
+    yield rows
 
 
 def run_stream_dedupe(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
