@@ -1,14 +1,18 @@
 """Error-rate anomalies: learn each host's normal ERROR rate per time of day, flag outliers.
 
-Lines are counted per (host, calendar day, time-of-day bucket). For each (host, bucket) the
-other days of the same bucket form the baseline: the mean and standard deviation of their ERROR
-rates, leaving the day under test out so a storm does not hide itself. A bucket is flagged when
-its rate lies more than ``z`` baseline deviations above the baseline mean (with a floor on the
-deviation so a perfectly steady baseline does not flag noise) and it holds at least
-``min_errors`` errors.
+Lines are counted per (host, calendar day, time-of-day bucket). The baseline for a bucket is
+the ERROR rate of the same host and bucket on the *other* days (so a storm does not hide
+itself), pooled over those days and shrunk toward the host's overall ERROR rate by
+``prior_lines`` pseudo-lines (so a bucket seen on few lines does not get an extreme baseline).
+The score is a binomial z-score with one extra unit of variance,
+``(errors - lines * rate) / sqrt(lines * rate * (1 - rate) + 1)``, which keeps a handful of
+errors among a handful of lines from scoring as high as a real storm. A bucket is flagged when
+the score exceeds ``z``, it holds at least ``min_errors`` errors, and the host has the bucket on
+at least ``min_days`` days. A storm that recurs at the same time every day is learned as normal
+for that time of day.
 
-Everything is two aggregations and one join on the aggregated keys; the per-line work is a
-single partial aggregation.
+Everything is aggregations and joins on aggregated keys; the per-line work is one partial
+aggregation.
 """
 
 from __future__ import annotations
@@ -24,12 +28,12 @@ def error_rate_anomalies(
     logs: DataFrame,
     files: DataFrame,
     interval_s: int = 600,
-    z: float = 3.0,
+    z: float = 4.0,
     min_errors: int = 3,
     min_days: int = 3,
-    min_std: float = 0.01,
+    prior_lines: float = 10.0,
 ) -> DataFrame:
-    """Flagged (host, day, bucket) rows with their rate, baseline and score."""
+    """Flagged (host, day, bucket) rows with their counts, baseline and score."""
     width = check_interval(interval_s)
     per_file = (
         logs.where(F.col("tod_ms").isNotNull())
@@ -45,27 +49,29 @@ def error_rate_anomalies(
         .where(F.col("log_date").isNotNull())
         .groupBy("host", "log_date", "bucket_ms")
         .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_errors").alias("n_errors"))
-        .withColumn("rate", F.col("n_errors") / F.col("n_lines"))
     )
-    totals = daily.groupBy("host", "bucket_ms").agg(
+    per_bucket = daily.groupBy("host", "bucket_ms").agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("rate").alias("s1"),
-        F.sum(F.col("rate") * F.col("rate")).alias("s2"),
+        F.sum("n_lines").alias("bucket_lines"),
+        F.sum("n_errors").alias("bucket_errors"),
     )
-    others = F.col("days") - F.lit(1)
-    mean = (F.col("s1") - F.col("rate")) / others
-    var = (F.col("s2") - F.col("rate") * F.col("rate")) / others - mean * mean
+    per_host = daily.groupBy("host").agg(
+        (F.sum("n_errors") / F.sum("n_lines")).alias("host_rate")
+    )
+    other_lines = F.col("bucket_lines") - F.col("n_lines")
+    other_errors = F.col("bucket_errors") - F.col("n_errors")
+    rate = (other_errors + F.lit(prior_lines) * F.col("host_rate")) / (other_lines + F.lit(prior_lines))
+    expected = F.col("n_lines") * F.col("baseline_rate")
+    variance = expected * (F.lit(1.0) - F.col("baseline_rate"))
     scored = (
-        daily.join(totals, ["host", "bucket_ms"])
+        daily.join(per_bucket, ["host", "bucket_ms"])
+        .join(per_host, "host")
         .where(F.col("days") >= F.lit(min_days))
-        .withColumn("baseline_rate", mean)
-        .withColumn("baseline_std", F.sqrt(F.greatest(var, F.lit(0.0))))
-        .withColumn(
-            "z_score",
-            (F.col("rate") - F.col("baseline_rate")) / F.greatest(F.col("baseline_std"), F.lit(min_std)),
-        )
+        .withColumn("baseline_rate", rate)
+        .withColumn("expected_errors", expected)
+        .withColumn("score", (F.col("n_errors") - expected) / F.sqrt(variance + F.lit(1.0)))
     )
-    return scored.where((F.col("z_score") > F.lit(z)) & (F.col("n_errors") >= F.lit(min_errors))).select(
+    return scored.where((F.col("score") > F.lit(z)) & (F.col("n_errors") >= F.lit(min_errors))).select(
         "host",
         "log_date",
         F.timestamp_add("MILLISECOND", F.col("bucket_ms"), F.col("log_date").cast("timestamp_ntz")).alias(
@@ -73,8 +79,8 @@ def error_rate_anomalies(
         ),
         F.col("n_lines").cast("long").alias("n_lines"),
         F.col("n_errors").cast("long").alias("n_errors"),
-        F.col("rate").alias("error_rate"),
+        (F.col("n_errors") / F.col("n_lines")).alias("error_rate"),
         "baseline_rate",
-        "baseline_std",
-        "z_score",
+        "expected_errors",
+        "score",
     )
