@@ -325,7 +325,7 @@ def read_committed_events(spark: SparkSession, target_dir: str) -> DataFrame:
         + [T.StructField("file_arrived_at", T.TimestampNTZType()), T.StructField("run_id", T.LongType())]
     )
     events = spark.read.schema(schema).parquet(join_path(target_dir, "events"))
-    return events.join(F.broadcast(runs), "run_id", "left_semi")
+    return events.join(runs, "run_id", "left_semi")
 
 
 def incremental_ingest_with_restart_job(spark: SparkSession, tables_dir: str, files_per_run: int = 50) -> DataFrame:

@@ -274,3 +274,27 @@ def test_merging_late_lines_twice_adds_nothing(spark):
         ("/logs/h/app.2026-03-02.0.log", 40, late),
         ("/logs/h/undated.log", 0, late),
     ]
+
+
+def test_incremental_ingest_survives_a_stop_before_commit(spark):
+    from loglens.plans.batch_runs import ingest_new_files, read_committed_events
+
+    files_schema = "file_path string, host string, service string, log_date date, rotation int, codec string, arrived_at timestamp_ntz"
+    paths = [f"/logs/h/app.2026-03-0{d}.0.log" for d in range(1, 5)]
+    files = spark.createDataFrame(
+        [(p, "h", "api", dt.date(2026, 3, i + 1), 0, "none", dt.datetime(2026, 3, i + 2) if i < 3 else None)
+         for i, p in enumerate(paths)], files_schema)
+    rows = [("h", p, k * 30, f"10:00:0{k}.000 [t] INFO  a - line {k}", dt.datetime(2026, 3, 10))
+            for p in paths for k in range(3)]
+    rows.append(("h", paths[0], 0, "10:00:00.000 [t] INFO  a - line 0", dt.datetime(2026, 3, 11)))
+    lines = spark.createDataFrame(rows, "host string, file_path string, byte_offset long, line string, received_at timestamp_ntz")
+    target = os.path.join(tempfile.mkdtemp(prefix="incr-"), "t")
+    assert ingest_new_files(spark, lines, files, target, max_files=1) == 1
+    # Stopped after writing its events but before committing them.
+    assert ingest_new_files(spark, lines, files, target, max_files=1, commit=False) == 1
+    assert read_committed_events(spark, target).count() == 4
+    while ingest_new_files(spark, lines, files, target, max_files=1) > 0:
+        pass
+    got = sorted((r["file_path"], r["byte_offset"]) for r in read_committed_events(spark, target).collect())
+    expected = sorted([(p, k * 30) for p in paths[:3] for k in range(3)] + [(paths[0], 0)])
+    assert got == expected
