@@ -106,9 +106,14 @@ def error_bursts(
         logs.where((F.col("level") == F.lit(level)) & F.col("tod_ms").isNotNull())
         .groupBy("file_path", "byte_offset")
         .agg(F.min("tod_ms").alias("tod_ms"))
+        .withColumn("_chunk", F.floor(F.col("tod_ms") / F.lit(chunk_ms)))
+    )
+    # One partitioning by (file, chunk) serves every step up to the edge merge.
+    times = (
+        errors.repartition("file_path", "_chunk")
+        .groupBy("file_path", "_chunk", "tod_ms")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    times = errors.groupBy("file_path", "tod_ms").agg(F.count(F.lit(1)).alias("c"))
-    times = times.withColumn("_chunk", F.floor(F.col("tod_ms") / F.lit(chunk_ms)))
     local = (
         _runs(times, ["file_path", "_chunk"], "tod_ms", "tod_ms", gap_ms)
         .groupBy("file_path", "_chunk", "_run")
