@@ -13,16 +13,16 @@ from pyspark.sql import types as T
 
 from loglens.functions.parsing import tod_ms_col, utf16_length
 from loglens.functions.timeofday import fold_noon_col, fold_noon_ms, require_time_of_day
-from loglens.operators.filters import contains_condition, time_range_condition
 from loglens.operators import files as file_ops
 from loglens.operators import reports
+from loglens.operators.filters import contains_condition, time_range_condition
 from loglens.operators.manifest import date_from_file_name, event_time_col
 from loglens.operators.structure import (
     REQUIRED_FIELDS,
     bucket_start_col,
     check_interval,
-    interval_label_col,
     drop_malformed,
+    interval_label_col,
     malformed_log_lines,
     structure_log_lines,
     with_time_of_day,
@@ -197,9 +197,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_log_events(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, output_dir: str, extra: tuple[str, ...] = ()
-) -> tuple[str, str]:
+def ingest_log_events(spark: SparkSession, lines: DataFrame, files: DataFrame, output_dir: str) -> tuple[str, str]:
     """Write the event table (partitioned by ``log_date``) and the quarantine of bad lines.
 
     Events are lines with time of day, level and message; they get their calendar time from the
@@ -219,7 +217,7 @@ def ingest_log_events(
     services = files.select("file_path", "service")
     events = drop_malformed(parsed).join(services, "file_path", "left")
     (
-        events.select(*EVENT_COLUMNS, *extra)
+        events.select(*EVENT_COLUMNS)
         .write.mode("errorifexists")
         .partitionBy("log_date")
         .parquet(events_dir)
@@ -230,10 +228,9 @@ def ingest_log_events(
     return events_dir, quarantine_dir
 
 
-def read_events(spark: SparkSession, events_dir: str, extra: T.StructType | None = None) -> DataFrame:
+def read_events(spark: SparkSession, events_dir: str) -> DataFrame:
     """Read an event table written by :func:`ingest_log_events`."""
-    schema = EVENT_SCHEMA if extra is None else T.StructType(EVENT_SCHEMA.fields[:-1] + extra.fields + EVENT_SCHEMA.fields[-1:])
-    return spark.read.schema(schema).parquet(events_dir)
+    return spark.read.schema(EVENT_SCHEMA).parquet(events_dir)
 
 
 def ingest_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
