@@ -126,3 +126,35 @@ def error_counts_by_day_bucket(logs: DataFrame, files: DataFrame, interval_s: in
         .agg(F.sum("n").cast("long").alias("n"))
         .select("log_date", event_time_col("log_date", "_bucket_ms").alias("bucket_start"), "n")
     )
+
+
+def delivery_delay_quantiles_by_service(
+    logs: DataFrame, files: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per service: timed lines and approximate 50th, 90th and 99th percentile of the delivery
+    delay (``received_at`` minus the line's calendar time) in whole seconds, rounded down.
+
+    The manifest supplies dates and services (files it does not list form the null service);
+    quantiles come from ``percentile_approx`` summaries, so memory per service is bounded and
+    each value's rank is within ``n / accuracy`` of the requested rank.
+    """
+    timed = event_dates_from_file_names(logs, files).where(F.col("event_time").isNotNull())
+    delay_s = F.floor(
+        F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at")) / F.lit(1_000_000)
+    )
+    services = files.select("file_path", "service")
+    q = F.percentile_approx("_delay_s", [0.5, 0.9, 0.99], accuracy)
+    return (
+        timed.select("file_path", "received_at", "event_time")
+        .withColumn("_delay_s", delay_s.cast("long"))
+        .join(services, "file_path", "left")
+        .groupBy("service")
+        .agg(F.count(F.lit(1)).alias("n_timed"), q.alias("_q"))
+        .select(
+            "service",
+            "n_timed",
+            F.col("_q")[0].alias("p50_delay_s"),
+            F.col("_q")[1].alias("p90_delay_s"),
+            F.col("_q")[2].alias("p99_delay_s"),
+        )
+    )

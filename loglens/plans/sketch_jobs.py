@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import sketches
+from loglens.operators import manifest, sketches
 from loglens.plans.common import parsed_log_lines
+from loglens.sources.tables import read_log_files
 
 
 def approx_distinct_messages_by_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,3 +27,10 @@ def heavy_hitter_messages_job(spark: SparkSession, tables_dir: str, support: flo
 def sampled_level_shares_job(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Each level's share of lines, estimated from a seeded 10% sample."""
     return sketches.sampled_level_shares(parsed_log_lines(spark, tables_dir), fraction, seed)
+
+
+def delivery_delay_quantiles_by_service_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: approximate median, 90th and 99th percentile delivery delay in seconds."""
+    return manifest.delivery_delay_quantiles_by_service(
+        parsed_log_lines(spark, tables_dir), read_log_files(spark, tables_dir)
+    )

@@ -90,3 +90,26 @@ def test_sampled_shares_within_bound(spark, sf):
         assert abs(got.get(level, 0.0) - share) <= 5 / math.sqrt(n)
     again = {r["level"]: r["share_estimate"] for r in K.sampled_level_shares_job(spark, d).collect()}
     assert again == got
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_delivery_delay_quantiles_have_ranks_within_one_percent(spark, sf):
+    from loglens.plans.analysis_sql import DATED_CTE
+
+    d = tables_dir(sf)
+    delays = {}
+    for service, delay in duck_for(d).execute(
+        f"WITH {DATED_CTE} SELECT service, CAST(floor((epoch_us(received_at) - epoch_us(CAST(log_date AS TIMESTAMP) "
+        "+ to_milliseconds(tod_ms))) / 1000000.0) AS BIGINT) FROM dated WHERE tod_ms IS NOT NULL AND log_date IS NOT NULL"
+    ).fetchall():
+        delays.setdefault(service, []).append(delay)
+    rows = K.delivery_delay_quantiles_by_service_job(spark, d).collect()
+    assert {r["service"] for r in rows} == set(delays)
+    for r in rows:
+        xs = sorted(delays[r["service"]])
+        n = len(xs)
+        assert r["n_timed"] == n
+        for p, v in ((0.5, r["p50_delay_s"]), (0.9, r["p90_delay_s"]), (0.99, r["p99_delay_s"])):
+            lo = sum(1 for x in xs if x < v)
+            hi = sum(1 for x in xs if x <= v)
+            assert v in xs and lo - 0.01 * n <= p * n <= hi + 0.01 * n, (r["service"], p, v)
