@@ -52,10 +52,16 @@ def longest_match_by_level(logs: DataFrame, regex: str) -> DataFrame:
     df = df.withColumn("_matches", matches_col(regex)).where(F.size("_matches") > 0)
     df = df.select(
         "level",
-        F.array_max(F.transform("_matches", lambda m: utf16_length(m))).cast("int").alias("match_chars"),
+        F.array_max(F.transform("_matches", lambda m: utf16_length(m))).alias("match_chars"),
         utf16_length("message").alias("n_chars"),
     )
-    best = F.max(F.struct("match_chars", "n_chars"))
-    return df.groupBy("level").agg(best.alias("_b")).select(
-        "level", F.col("_b.match_chars").alias("match_chars"), F.col("_b.n_chars").alias("n_chars")
+    # Order by (match length, message length) as one long: both are non-negative and below 2^31,
+    # so the high half decides first. A max over a long stays a hash aggregation, where a max
+    # over a struct would sort every matching row.
+    packed = F.shiftleft(F.col("match_chars"), 32) + F.col("n_chars")
+    best = df.groupBy("level").agg(F.max(packed).alias("_best"))
+    return best.select(
+        "level",
+        F.shiftright("_best", 32).cast("int").alias("match_chars"),
+        F.col("_best").bitwiseAND(F.lit(0xFFFFFFFF)).cast("long").alias("n_chars"),
     )
