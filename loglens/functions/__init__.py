@@ -3,6 +3,7 @@
 from loglens.functions.parsing import (
     body_col,
     level_col,
+    logger_col,
     message_col,
     strip_trailing_cr,
     time_text_col,
@@ -22,6 +23,7 @@ __all__ = [
     "fold_noon_col",
     "format_hms",
     "level_col",
+    "logger_col",
     "message_col",
     "parse_time_of_day",
     "strip_trailing_cr",
