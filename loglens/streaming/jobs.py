@@ -40,6 +40,7 @@ from loglens.operators.structure import (
 from loglens.plans.common import join_path
 from loglens.sources.fs import path_exists
 from loglens.streaming.runtime import (
+    compact_keyed_snapshot,
     keyed_snapshot_writer,
     read_keyed_snapshot,
     run_until_caught_up,
@@ -56,6 +57,12 @@ def _dirs(work_dir: str, name: str) -> tuple[str, str]:
     return join_path(work_dir, name, "checkpoint"), join_path(work_dir, name, "result")
 
 
+def _current(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Compact the keyed snapshot after a run, then read the current result from it."""
+    compact_keyed_snapshot(spark, sink, schema, keys)
+    return read_keyed_snapshot(spark, sink, schema, keys)
+
+
 # Running counts ------------------------------------------------------------------------------
 
 
@@ -69,7 +76,7 @@ def run_stream_level_counts(spark: SparkSession, stream: DataFrame, work_dir: st
         .agg(F.count(F.lit(1)).alias("n"))
     )
     run_until_caught_up(counts, ckpt, "update", foreach_batch=keyed_snapshot_writer(sink))
-    return read_keyed_snapshot(spark, sink, LEVEL_COUNT_SCHEMA, ["level"])
+    return _current(spark, sink, LEVEL_COUNT_SCHEMA, ["level"])
 
 
 def run_stream_error_buckets(
@@ -96,7 +103,7 @@ def run_stream_error_buckets(
     )
     run_until_caught_up(counts, ckpt, "update", foreach_batch=keyed_snapshot_writer(sink))
     schema = T.StructType([T.StructField("bucket_start_ms", T.LongType()), T.StructField("n", T.LongType())])
-    latest = read_keyed_snapshot(spark, sink, schema, ["bucket_start_ms"])
+    latest = _current(spark, sink, schema, ["bucket_start_ms"])
     return latest.select(interval_label_col("bucket_start_ms", width_ms).alias("interval_label"), "n")
 
 
@@ -112,7 +119,7 @@ def run_stream_char_counts_by_timestamp(
     )
     run_until_caught_up(sums, ckpt, "update", foreach_batch=keyed_snapshot_writer(sink))
     schema = T.StructType([T.StructField("time_text", T.StringType()), T.StructField("n_chars", T.LongType())])
-    return read_keyed_snapshot(spark, sink, schema, ["time_text"])
+    return _current(spark, sink, schema, ["time_text"])
 
 
 # Ingestion -----------------------------------------------------------------------------------
@@ -250,7 +257,7 @@ def run_stream_error_bucket_alerts(
         [T.StructField("host", T.StringType()), T.StructField("bucket_start", T.TimestampNTZType()),
          T.StructField("n", T.LongType())]
     )
-    latest = read_keyed_snapshot(spark, sink, schema, ["host", "bucket_start"])
+    latest = _current(spark, sink, schema, ["host", "bucket_start"])
     alerts = spark.read.schema(alert_schema).parquet(alerts_dir)
     alerted = latest.join(alerts.select("host", "bucket_start"), ["host", "bucket_start"], "left_semi")
     return alerted, alerts
@@ -277,7 +284,7 @@ def run_stream_sliding_error_counts(
         [T.StructField("host", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
          T.StructField("window_end", T.TimestampNTZType()), T.StructField("n", T.LongType())]
     )
-    return read_keyed_snapshot(spark, sink, schema, ["host", "window_start"])
+    return _current(spark, sink, schema, ["host", "window_start"])
 
 
 def run_stream_late_line_drop(
@@ -318,5 +325,5 @@ def run_stream_late_line_drop(
         [T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
          T.StructField("n", T.LongType())]
     )
-    return read_keyed_snapshot(spark, sink, schema, ["window_start"])
+    return _current(spark, sink, schema, ["window_start"])
 

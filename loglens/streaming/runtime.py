@@ -8,6 +8,9 @@ Aggregating jobs keep their running state in the query checkpoint and publish ch
 micro-batch to a *keyed snapshot* folder: batch ``b`` writes its changed rows to
 ``<sink>/batch_id=b``, overwriting that folder if the batch is replayed after a failure, so a
 replay never doubles anything. The current result is, per key, the row of the highest batch.
+:func:`compact_keyed_snapshot` writes that result as a base (``<sink>_base/upto=B``); readers
+then take the newest base and only the batches after it, so reads do not grow with the stream's
+history (older folders stay until a retention policy removes them).
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.sources.fs import list_subfolders, path_exists
 from loglens.sources.tables import LOG_LINES_SCHEMA
 
 
@@ -40,15 +44,51 @@ def keyed_snapshot_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _latest_base(spark: SparkSession, sink_dir: str) -> int | None:
+    """Id of the newest complete base (one whose write committed its ``_SUCCESS`` marker)."""
+    root = f"{sink_dir.rstrip('/')}_base"
+    ids = sorted(
+        (int(n.split("=", 1)[1]) for n in list_subfolders(spark, root) if n.startswith("upto=")), reverse=True
+    )
+    for i in ids:
+        if path_exists(spark, f"{root}/upto={i}/_SUCCESS"):
+            return i
+    return None
+
+
 def read_keyed_snapshot(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest row per key across all batches of a keyed snapshot folder."""
+    """The latest row per key: the newest compacted base plus the batches written after it."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    base_id = _latest_base(spark, sink_dir)
     rows = spark.read.schema(full).parquet(sink_dir)
+    if base_id is not None:
+        base = spark.read.schema(schema).parquet(f"{sink_dir.rstrip('/')}_base/upto={base_id}")
+        rows = rows.where(F.col("batch_id") > F.lit(base_id)).unionByName(
+            base.withColumn("batch_id", F.lit(base_id).cast("long"))
+        )
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), "batch_id")
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_keyed_snapshot(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Write the current result as a base covering every batch written so far; returns its id.
+
+    Run it between runs of the stream. Readers use a base only once its write has committed, so
+    a compaction stopped halfway is ignored (and left in place; the next compaction, after more
+    batches, writes a base with a newer id).
+    """
+    ids = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, sink_dir) if n.startswith("batch_id=")]
+    if not ids:
+        return None
+    upto = max(ids)
+    final = f"{sink_dir.rstrip('/')}_base/upto={upto}"
+    if path_exists(spark, final):
+        return _latest_base(spark, sink_dir)
+    read_keyed_snapshot(spark, sink_dir, schema, keys).write.mode("errorifexists").parquet(final)
+    return upto
+
+
 def run_until_caught_up(
     df: DataFrame,
     checkpoint_dir: str,

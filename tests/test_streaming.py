@@ -104,3 +104,20 @@ def test_ingest_appends_each_line_once_across_restarts(spark):
     ]
     quarantine = spark.read.parquet(os.path.join(work, "quarantine")).collect()
     assert [(r["byte_offset"], r["reason"]) for r in quarantine] == [(10, "tod_ms")]
+
+
+def test_compacted_snapshot_reads_the_same(spark):
+    from loglens.streaming.runtime import compact_keyed_snapshot, read_keyed_snapshot
+
+    landing, work = _work()
+    _arrive(spark, landing, [_row(0, "10:00:00.000 [t] INFO  a - x", T0)])
+    _arrive(spark, landing, [_row(10, "10:00:01.000 [t] ERROR a - y", T0)])
+    jobs.run_stream_level_counts(spark, log_line_stream(spark, landing, 1), work)
+    sink = os.path.join(work, "level_counts", "result")
+    assert compact_keyed_snapshot(spark, sink, jobs.LEVEL_COUNT_SCHEMA, ["level"]) == 1
+    _arrive(spark, landing, [_row(20, "10:00:02.000 [t] INFO  a - z", T0)])
+    after = jobs.run_stream_level_counts(spark, log_line_stream(spark, landing, 1), work)
+    assert sorted(map(tuple, after.collect())) == [("ERROR", 1), ("INFO", 2)]
+    assert compact_keyed_snapshot(spark, sink, jobs.LEVEL_COUNT_SCHEMA, ["level"]) == 2
+    again = read_keyed_snapshot(spark, sink, jobs.LEVEL_COUNT_SCHEMA, ["level"])
+    assert sorted(map(tuple, again.collect())) == [("ERROR", 1), ("INFO", 2)]
