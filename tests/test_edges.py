@@ -1,4 +1,7 @@
-"""Edge cases of parsing, bounds, buckets, ties, lengths, files and bad input, on built lines."""
+"""Edge cases of parsing, bounds, buckets, ties, lengths, files and bad input, on built lines.
+
+All log lines and report lines here are made up for the tests.
+"""
 
 from __future__ import annotations
 

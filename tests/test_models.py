@@ -1,4 +1,7 @@
-"""Templates, anomalies and the level classifier on small built logs with known answers."""
+"""Templates, anomalies and the level classifier on small built logs with known answers.
+
+The built log lines are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs on small built arrivals: restarts, copies within a batch, late lines, alerts."""
+"""Streaming jobs on small built arrivals: restarts, copies within a batch, late lines, alerts.
+
+All log lines here are made up for the tests.
+"""
 
 from __future__ import annotations
 
