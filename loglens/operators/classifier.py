@@ -23,7 +23,7 @@ from loglens.operators.structure import with_body
 STANDARD_LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")
 
 
-def _pipeline(num_features: int) -> Pipeline:
+def _level_model(num_features: int) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="body", outputCol="tokens", pattern="[^A-Za-z]+", toLowercase=True),
@@ -42,7 +42,7 @@ def train_level_classifier(
     labeled = labeled.select("level", "body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = labeled.randomSplit([1.0 - holdout, holdout], seed)
-        model = _pipeline(num_features).fit(train)
+        model = _level_model(num_features).fit(train)
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
         accuracy = evaluator.evaluate(model.transform(test))
     finally:
