@@ -166,8 +166,9 @@ _LINE_SCHEMA = T.StructType(
 def _pass_first_copy(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Pass one copy of a position the first time it arrives; drop every later copy.
 
-    Copies arriving in the same batch: the earliest received, then the smallest line. Most
-    positions arrive once, so the single-row case skips all pandas work.
+    Copies arriving in the same batch: the earliest received, then the smallest line, then the
+    smallest host (as the batch de-duplication chooses). Most positions arrive once, so the
+    single-row case skips all pandas work.
     """
     if state.exists:
         return
@@ -176,7 +177,7 @@ def _pass_first_copy(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
     if rows.empty:
         return
     if len(rows) > 1:
-        rows = rows.sort_values(["received_at", "line"], kind="mergesort").head(1)
+        rows = rows.sort_values(["received_at", "line", "host"], kind="mergesort").head(1)
     state.update((True,))
     yield rows
 
