@@ -124,3 +124,13 @@ def test_compacted_snapshot_reads_the_same(spark):
     assert compact_keyed_snapshot(spark, sink, jobs.LEVEL_COUNT_SCHEMA, ["level"]) == 2
     again = read_keyed_snapshot(spark, sink, jobs.LEVEL_COUNT_SCHEMA, ["level"])
     assert sorted(map(tuple, again.collect())) == [("ERROR", 1), ("INFO", 2)]
+
+
+def test_dedupe_breaks_same_instant_ties_by_host(spark):
+    landing, work = _work()
+    _arrive(spark, landing, [
+        _row(0, "10:00:00.000 [t] INFO  a - same", T0, host="node-b"),
+        _row(0, "10:00:00.000 [t] INFO  a - same", T0, host="node-a"),
+    ])
+    out = jobs.run_stream_dedupe(spark, log_line_stream(spark, landing, 1), work).collect()
+    assert [(r["byte_offset"], r["host"]) for r in out] == [(0, "node-a")]
