@@ -92,3 +92,30 @@ def test_results_do_not_depend_on_time_zone_or_partitioning(spark):
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert before == after
+
+
+def _hms(ms: int) -> str:
+    s = (ms % 86_400_000) // 1000
+    return f"{s // 3600:02d}:{s % 3600 // 60:02d}:{s % 60:02d}"
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    start=st.integers(0, 86_399_999),
+    width_s=st.sampled_from([1, 7, 20, 600, 3600, 86_400]),
+    tods=st.lists(st.integers(0, 86_399_999), min_size=30, max_size=30),
+)
+def test_bucket_arithmetic_matches_plain_python(spark, start, width_s, tods):
+    from loglens.functions.timeofday import format_hms_millis
+    from loglens.operators.structure import with_time_buckets
+
+    start_text = f"{_hms(start)}.{start % 1000:03d}"
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tods)], "i long, tod_ms long")
+    got = {r["i"]: (r["bucket_start_ms"], r["interval_label"]) for r in with_time_buckets(df, start_text, width_s).collect()}
+    w = width_s * 1000
+    for i, t in enumerate(tods):
+        b = t - (t - start) % w
+        assert b <= t < b + w and (b - start) % w == 0
+        assert got[i] == (b, f"{_hms(b)}-{_hms(b + w)}")
+    back = spark.createDataFrame([(t,) for t in tods], "tod_ms long").select(format_hms_millis("tod_ms").alias("t"))
+    assert [r["t"] for r in back.collect()] == [f"{_hms(t)}.{t % 1000:03d}" for t in tods]
