@@ -16,8 +16,10 @@ from loglens.plans.common import (
     DEFAULT_NEEDLE,
     DEFAULT_REGEX,
     DEFAULT_START,
+    new_run_dir,
     parsed_log_lines,
 )
+from loglens.sources.report_text import read_report_csv, write_report_csv
 from loglens.sources.tables import read_log_lines
 
 EVENT_COLUMNS = ["file_path", "byte_offset", "time_text", "level", "message", "tod_ms"]
@@ -106,12 +108,12 @@ def filter_message_regex_job(
     )
 
 
-def level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def level_counts_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per level across all hosts, files and dates."""
     return reports.level_counts(parsed_log_lines(spark, tables_dir))
 
 
-def level_counts_in_range_job(
+def level_counts_in_range_rows(
     spark: SparkSession,
     tables_dir: str,
     start: str = DEFAULT_START,
@@ -122,7 +124,7 @@ def level_counts_in_range_job(
     return reports.level_counts_in_range(parsed_log_lines(spark, tables_dir), start, end, needle)
 
 
-def error_counts_by_interval_job(
+def error_counts_by_interval_rows(
     spark: SparkSession,
     tables_dir: str,
     start: str = DEFAULT_START,
@@ -138,16 +140,16 @@ def error_counts_by_interval_job(
 
 def one_interval_per_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bucket report thinned to one bucket (the smallest label) per distinct count."""
-    counts = error_counts_by_interval_job(spark, tables_dir)
+    counts = error_counts_by_interval_rows(spark, tables_dir)
     return reports.one_interval_per_count(counts).select("n", "interval_label")
 
 
 def sort_by_count_desc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bucket report as numbered ``count,label`` rows, busiest first."""
-    return reports.sort_by_count_desc(error_counts_by_interval_job(spark, tables_dir))
+    return reports.sort_by_count_desc(error_counts_by_interval_rows(spark, tables_dir))
 
 
-def top_error_intervals_job(
+def top_error_intervals_rows(
     spark: SparkSession,
     tables_dir: str,
     start: str = DEFAULT_START,
@@ -175,7 +177,7 @@ def cumulative_error_counts_job(
     )
 
 
-def char_counts_by_timestamp_job(
+def char_counts_by_timestamp_rows(
     spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE
 ) -> DataFrame:
     """Characters of matching messages summed per raw timestamp text."""
@@ -238,3 +240,81 @@ def top_error_intervals_by_host_job(
         .orderBy("host", F.desc("n"))
         .select("host", "n", "interval_label")
     )
+
+
+# The five report outputs: each job writes its ordered text output to a fresh folder (or to
+# ``output_dir``) and returns the rows read back from what it wrote.
+
+
+def _write_and_read(spark, rows, name, output_dir, key, value, order, single_file=True, count_first=False):
+    """Write ``key,value`` lines, then read them back as (key, value) rows.
+
+    The count is the value, except in ``count,label`` reports (``count_first``), where it is
+    the key.
+    """
+    out = output_dir or new_run_dir(spark, name)
+    write_report_csv(spark, rows, out, key, value, order, single_file=single_file)
+    if count_first:
+        read = read_report_csv(spark, out, key=value, value=key, value_first=True)
+    else:
+        read = read_report_csv(spark, out, key=key, value=value)
+    return read.select(key, value)
+
+
+def level_counts_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lines per level, written as ``level,count`` lines ordered by level (``output3``)."""
+    rows = level_counts_rows(spark, tables_dir)
+    return _write_and_read(spark, rows, "output3", output_dir, "level", "n", [("level", True)])
+
+
+def level_counts_in_range_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    needle: str = DEFAULT_NEEDLE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Matching lines per level in the range, written as ``level,count`` lines (``output1``)."""
+    rows = level_counts_in_range_rows(spark, tables_dir, start, end, needle)
+    return _write_and_read(spark, rows, "output1", output_dir, "level", "n", [("level", True)])
+
+
+def error_counts_by_interval_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    interval_s: int = DEFAULT_INTERVAL_S,
+    needle: str = DEFAULT_NEEDLE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Matching ERROR lines per bucket, written as ``label,count`` lines by label (``output2_1``)."""
+    rows = error_counts_by_interval_rows(spark, tables_dir, start, end, interval_s, needle)
+    return _write_and_read(spark, rows, "output2_1", output_dir, "interval_label", "n", [("interval_label", True)])
+
+
+def top_error_intervals_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    interval_s: int = DEFAULT_INTERVAL_S,
+    needle: str = DEFAULT_NEEDLE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Busiest buckets, one per distinct count, written as ``count,label`` lines, count
+    descending (``output2``); the rows read back keep that order."""
+    rows = top_error_intervals_rows(spark, tables_dir, start, end, interval_s, needle)
+    return _write_and_read(spark, rows, "output2", output_dir, "n", "interval_label", [("n", False)],
+                           count_first=True)
+
+
+def char_counts_by_timestamp_job(
+    spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE, output_dir: str | None = None
+) -> DataFrame:
+    """Characters per timestamp, written as ``time_text,count`` lines ordered by time text, in
+    ordered part files (``output4``)."""
+    rows = char_counts_by_timestamp_rows(spark, tables_dir, needle)
+    return _write_and_read(spark, rows, "output4", output_dir, "time_text", "n_chars", [("time_text", True)],
+                           single_file=False)

@@ -95,3 +95,25 @@ def write_report_csv(
     text = report.withColumn("_text", report_text_col(key, value))
     out = text.repartition(1).sortWithinPartitions(*sort) if single_file else text.orderBy(*sort)
     out.select(F.col("_text").alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_report_csv(
+    spark: SparkSession,
+    path: str,
+    key: str,
+    value: str,
+    key_type: str = "string",
+    value_type: str = "bigint",
+    value_first: bool = False,
+) -> DataFrame:
+    """Read ``key,value`` (or ``value,key``) report lines written by :func:`write_report_csv`.
+
+    The numeric field is split off at the last comma (first comma when it comes first), so keys
+    may hold commas; lines are split at line feeds only, so keys may hold carriage returns.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    pattern = r"(?s)^([^,]*),(.*)$" if value_first else r"(?s)^(.*),([^,]*)$"
+    first = F.regexp_extract("value", pattern, 1)
+    second = F.regexp_extract("value", pattern, 2)
+    k, v = (second, first) if value_first else (first, second)
+    return lines.select(k.cast(key_type).alias(key), v.cast(value_type).alias(value))

@@ -22,8 +22,8 @@ def plan_text(df) -> str:
 
 
 JVM_ONLY = [
-    R.level_counts_job, R.level_counts_in_range_job, R.error_counts_by_interval_job, R.top_error_intervals_job,
-    R.char_counts_by_timestamp_job, R.level_distribution_by_interval_job, R.rank_error_intervals_job,
+    R.level_counts_rows, R.level_counts_in_range_rows, R.error_counts_by_interval_rows, R.top_error_intervals_rows,
+    R.char_counts_by_timestamp_rows, R.level_distribution_by_interval_job, R.rank_error_intervals_job,
     A.extract_pattern_instances_job, A.longest_match_by_level_job, A.dedupe_resent_lines_job,
     A.file_line_summary_job, A.error_bursts_job, A.group_multiline_errors_job, A.level_counts_by_service_job,
 ]
@@ -35,7 +35,7 @@ def test_no_python_in_the_plan(spark, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-@pytest.mark.parametrize("job", [R.level_counts_job, R.error_counts_by_interval_job, R.char_counts_by_timestamp_job,
+@pytest.mark.parametrize("job", [R.level_counts_rows, R.error_counts_by_interval_rows, R.char_counts_by_timestamp_rows,
                                  A.file_line_summary_job, A.level_counts_by_service_job])
 def test_partial_aggregation_before_each_hash_exchange(spark, job):
     text = plan_text(job(spark, tables_dir("sf0.001")))
@@ -49,7 +49,7 @@ def test_partial_aggregation_before_each_hash_exchange(spark, job):
 
 
 def test_scan_reads_only_needed_columns(spark):
-    text = plan_text(R.level_counts_job(spark, tables_dir("sf0.001")))
+    text = plan_text(R.level_counts_rows(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<line:string>" in text
     text = plan_text(A.level_counts_by_service_job(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<file_path:string,line:string>" in text
