@@ -151,7 +151,9 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, files: DataFrame,
 
 # Re-sent copies ------------------------------------------------------------------------------
 
-_SEEN_SCHEMA = "seen BOOLEAN"
+# State is kept per (file, byte range of this size): the offsets already passed in that range.
+DEDUPE_CHUNK_BYTES = 1 << 16
+_SEEN_SCHEMA = "seen ARRAY<BIGINT>"
 _LINE_SCHEMA = T.StructType(
     [
         T.StructField("host", T.StringType()),
@@ -161,35 +163,44 @@ _LINE_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampNTZType()),
     ]
 )
+_LINE_COLUMNS = [f.name for f in _LINE_SCHEMA.fields]
 
 
-def _pass_first_copy(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Pass one copy of a position the first time it arrives; drop every later copy.
+def _pass_new_positions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pass the first copy of every position of one (file, byte range) not passed before.
 
     Copies arriving in the same batch: the earliest received, then the smallest line, then the
-    smallest host (as the batch de-duplication chooses). Most positions arrive once, so the
-    single-row case skips all pandas work.
+    smallest host (as the batch de-duplication chooses). The state is the sorted list of
+    offsets already passed in this byte range, so it stays bounded by the range's lines.
     """
-    if state.exists:
-        return
     frames = list(batches)
     rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if rows.empty:
         return
-    if len(rows) > 1:
-        rows = rows.sort_values(["received_at", "line", "host"], kind="mergesort").head(1)
-    state.update((True,))
-    yield rows
+    first = rows.sort_values(["byte_offset", "received_at", "line", "host"], kind="mergesort").drop_duplicates(
+        "byte_offset", keep="first"
+    )
+    seen = set(state.get[0]) if state.exists else set()
+    new = first[~first["byte_offset"].isin(seen)] if seen else first
+    if new.empty:
+        return
+    state.update((sorted(seen.union(int(o) for o in new["byte_offset"])),))
+    yield new[_LINE_COLUMNS]
 
 
 def run_stream_dedupe(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Drop re-sent copies from the live stream; every file position passes once.
 
-    The set of seen positions is the query's state (no expiry). Passed rows are appended to a
-    file sink, so the output holds each position exactly once across restarts.
+    Seen positions are the query's state, with no expiry, grouped per (file, 64 KiB byte range)
+    so that one Python call handles all the positions of a range that arrive in a batch. Passed
+    rows are appended to a file sink, so the output holds each position exactly once across
+    restarts.
     """
-    passed = stream.select(*[f.name for f in _LINE_SCHEMA.fields]).groupBy("file_path", "byte_offset").applyInPandasWithState(
-        _pass_first_copy, _LINE_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    chunked = stream.select(*_LINE_COLUMNS).withColumn(
+        "_chunk", F.floor(F.col("byte_offset") / F.lit(DEDUPE_CHUNK_BYTES))
+    )
+    passed = chunked.groupBy("file_path", "_chunk").applyInPandasWithState(
+        _pass_new_positions, _LINE_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     out = join_path(work_dir, "dedupe", "result")
     run_until_caught_up(passed, join_path(work_dir, "dedupe", "checkpoint"), "append", file_sink=(out, []))
