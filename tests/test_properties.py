@@ -119,3 +119,40 @@ def test_bucket_arithmetic_matches_plain_python(spark, start, width_s, tods):
         assert got[i] == (b, f"{_hms(b)}-{_hms(b + w)}")
     back = spark.createDataFrame([(t,) for t in tods], "tod_ms long").select(format_hms_millis("tod_ms").alias("t"))
     assert [r["t"] for r in back.collect()] == [f"{_hms(t)}.{t % 1000:03d}" for t in tods]
+
+
+def expected_report_line(line: str):
+    """Saved report line rules in plain Python: (label, count) accepted, 'skipped' or 'missing'."""
+    fields = line.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 2:
+        return "missing"
+    second = fields[1]
+    body = second[1:] if second[:1] in "+-" and second[:1] != "" else second
+    if body and all(c in "0123456789" for c in body):
+        n = int(second)
+        if -(2**31) <= n < 2**31:
+            return (fields[0], n)
+    return "skipped"
+
+
+REPORT_PIECES = st.sampled_from(["a-b", ",", "3", "+4", "-2", " 3", "3.0", "x", "", "99999999999", "2147483647",
+                                 "-2147483648", "2147483648", "٣", "12:00:00-12:00:20", ",,"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.lists(REPORT_PIECES, max_size=5).map("".join), min_size=30, max_size=30))
+def test_report_line_parsing_matches_the_rules(spark, lines):
+    # Made-up saved report lines assembled from awkward pieces.
+    from loglens.sources.report_text import classify_report_lines
+
+    df = spark.createDataFrame([("r", i, ln) for i, ln in enumerate(lines)], "report_path string, line_no int, line string")
+    got = {r["line_no"]: (r["status"], r["interval_label"], r["n"]) for r in classify_report_lines(df).collect()}
+    for i, ln in enumerate(lines):
+        exp = expected_report_line(ln)
+        status, label, n = got[i]
+        if exp in ("missing", "skipped"):
+            assert status == exp, repr(ln)
+        else:
+            assert (status, label, n) == ("accepted", exp[0], exp[1]), repr(ln)
