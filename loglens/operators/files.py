@@ -43,20 +43,20 @@ def dedupe_resent_lines(lines: DataFrame) -> DataFrame:
 def file_line_summary(logs: DataFrame) -> DataFrame:
     """Per file: rows, distinct positions, rows lacking a field, errors, first and last time.
 
-    Rows are first combined per (file, position), then per file; both steps aggregate
-    partially, so one huge file is summed across all tasks instead of counted in one.
+    Rows are first combined per (file, position), then per file; both steps are hash
+    aggregations with partial combining, so one huge file is summed across all tasks instead of
+    counted in one. The host (the smallest, should a file name several) comes from the distinct
+    (file, host) pairs, so no per-line string aggregate forces a sort.
     """
     malformed = F.col("tod_ms").isNull() | F.col("level").isNull() | F.col("message").isNull()
     per_position = logs.groupBy("file_path", "byte_offset").agg(
-        F.min("host").alias("host"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(malformed, 1)).alias("n_malformed"),
         F.count(F.when(F.col("level") == F.lit("ERROR"), 1)).alias("n_errors"),
         F.min("tod_ms").alias("first_tod_ms"),
         F.max("tod_ms").alias("last_tod_ms"),
     )
-    return per_position.groupBy("file_path").agg(
-        F.min("host").alias("host"),
+    per_file = per_position.groupBy("file_path").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_positions"),
         F.sum("n_malformed").cast("long").alias("n_malformed"),
@@ -64,6 +64,10 @@ def file_line_summary(logs: DataFrame) -> DataFrame:
         F.min("first_tod_ms").alias("first_tod_ms"),
         F.max("last_tod_ms").alias("last_tod_ms"),
     )
+    hosts = logs.select("file_path", "host").distinct().groupBy("file_path").agg(F.min("host").alias("host"))
+    return per_file.join(hosts, "file_path").select(
+        "file_path", "host", "n_rows", "n_positions", "n_malformed", "n_errors", "first_tod_ms", "last_tod_ms"
+    )
 
 
 def repeated_timestamps(logs: DataFrame) -> DataFrame:
