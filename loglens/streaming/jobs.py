@@ -146,7 +146,9 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, files: DataFrame,
     quarantine_dir = join_path(work_dir, "quarantine")
     run_until_caught_up(events, join_path(work_dir, "events_checkpoint"), "append", file_sink=(events_dir, ["log_date"]))
     run_until_caught_up(quarantine, join_path(work_dir, "quarantine_checkpoint"), "append", file_sink=(quarantine_dir, []))
-    return spark.read.parquet(events_dir).select(*STREAM_EVENT_COLUMNS)
+    if not path_exists(spark, events_dir):
+        return spark.createDataFrame([], events.schema)
+    return spark.read.schema(events.schema).parquet(events_dir).select(*STREAM_EVENT_COLUMNS)
 
 
 # Re-sent copies ------------------------------------------------------------------------------
@@ -204,6 +206,8 @@ def run_stream_dedupe(spark: SparkSession, stream: DataFrame, work_dir: str) ->
     )
     out = join_path(work_dir, "dedupe", "result")
     run_until_caught_up(passed, join_path(work_dir, "dedupe", "checkpoint"), "append", file_sink=(out, []))
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], _LINE_SCHEMA)
     return spark.read.schema(_LINE_SCHEMA).parquet(out)
 
 
@@ -270,6 +274,8 @@ def run_stream_error_bucket_alerts(
          T.StructField("n", T.LongType())]
     )
     latest = _current(spark, sink, schema, ["host", "bucket_start"])
+    if not path_exists(spark, alerts_dir):
+        return latest.limit(0), spark.createDataFrame([], alert_schema)
     alerts = spark.read.schema(alert_schema).parquet(alerts_dir)
     alerted = latest.join(alerts.select("host", "bucket_start"), ["host", "bucket_start"], "left_semi")
     return alerted, alerts

@@ -57,9 +57,14 @@ def _latest_base(spark: SparkSession, sink_dir: str) -> int | None:
 
 
 def read_keyed_snapshot(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest row per key: the newest compacted base plus the batches written after it."""
+    """The latest row per key: the newest compacted base plus the batches written after it.
+
+    Before the first micro-batch there is no result yet, and the result is empty.
+    """
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     base_id = _latest_base(spark, sink_dir)
+    if not path_exists(spark, sink_dir):
+        return spark.createDataFrame([], schema)
     rows = spark.read.schema(full).parquet(sink_dir)
     if base_id is not None:
         base = spark.read.schema(schema).parquet(f"{sink_dir.rstrip('/')}_base/upto={base_id}")

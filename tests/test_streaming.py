@@ -134,3 +134,14 @@ def test_dedupe_breaks_same_instant_ties_by_host(spark):
     ])
     out = jobs.run_stream_dedupe(spark, log_line_stream(spark, landing, 1), work).collect()
     assert [(r["byte_offset"], r["host"]) for r in out] == [(0, "node-a")]
+
+
+def test_jobs_on_an_empty_landing_folder_return_empty_results(spark):
+    landing, work = _work()
+    os.makedirs(landing)
+    files = spark.createDataFrame([], FILES_SCHEMA)
+    assert jobs.run_stream_level_counts(spark, log_line_stream(spark, landing, 1), work).count() == 0
+    alerted, alerts = jobs.run_stream_error_bucket_alerts(spark, log_line_stream(spark, landing, 1), files, work)
+    assert alerted.count() == 0 and alerts.count() == 0
+    assert jobs.run_stream_dedupe(spark, log_line_stream(spark, landing, 1), work).count() == 0
+    assert jobs.run_stream_ingest(spark, log_line_stream(spark, landing, 1), files, work).count() == 0
