@@ -321,8 +321,10 @@ def read_committed_events(spark: SparkSession, target_dir: str) -> DataFrame:
         EVENT_SCHEMA.fields
         + [T.StructField("file_arrived_at", T.TimestampNTZType()), T.StructField("run_id", T.LongType())]
     )
-    events = spark.read.schema(schema).parquet(join_path(target_dir, "events"))
-    return events.join(runs, "run_id", "left_semi")
+    events_dir = join_path(target_dir, "events")
+    if not path_exists(spark, events_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(events_dir).join(runs, "run_id", "left_semi")
 
 
 def incremental_ingest_with_restart_job(spark: SparkSession, tables_dir: str, files_per_run: int = 50) -> DataFrame:
@@ -345,6 +347,17 @@ def incremental_ingest_with_restart_job(spark: SparkSession, tables_dir: str, fi
 
 UPSERT_COLUMNS = ["file_path", "byte_offset", "event_time", "level", "message", "received_at"]
 POSITION_KEYS = ["log_date", "file_path", "byte_offset"]
+UPSERT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("byte_offset", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("log_date", T.DateType()),
+    ]
+)
 
 
 def event_rows_by_position(lines: DataFrame) -> DataFrame:
@@ -372,7 +385,7 @@ def upsert_late_lines(spark: SparkSession, table_dir: str, late_lines: DataFrame
     """
     late = event_rows_by_position(late_lines).checkpoint(eager=True)
     dates = late.select("log_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()
-    existing = spark.read.parquet(table_dir).select(*POSITION_KEYS)
+    existing = spark.read.schema(UPSERT_SCHEMA).parquet(table_dir).select(*POSITION_KEYS)
     if len(dates) <= MAX_PRUNED_DATES:
         values = [r[0] for r in dates if r[0] is not None]
         keep = F.col("log_date").isin(values) if values else F.lit(False)
@@ -393,7 +406,7 @@ def upsert_late_lines(spark: SparkSession, table_dir: str, late_lines: DataFrame
     )
     new_rows = late.join(present, again, "left_anti").checkpoint(eager=True)
     new_rows.write.mode("append").partitionBy("log_date").parquet(table_dir)
-    return spark.read.parquet(table_dir).select(*UPSERT_COLUMNS)
+    return spark.read.schema(UPSERT_SCHEMA).parquet(table_dir).select(*UPSERT_COLUMNS)
 
 
 def upsert_late_lines_job(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16 00:00:00") -> DataFrame:

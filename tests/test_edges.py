@@ -301,3 +301,15 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark):
     got = sorted((r["file_path"], r["byte_offset"]) for r in read_committed_events(spark, target).collect())
     expected = sorted([(p, k * 30) for p in paths[:3] for k in range(3)] + [(paths[0], 0)])
     assert got == expected
+
+
+def test_merge_into_an_empty_table_and_read_before_any_run(spark):
+    from loglens.plans.batch_runs import event_rows_by_position, read_committed_events, upsert_late_lines, write_event_table
+
+    rows = [("h", "/logs/h/app.2026-03-02.0.log", 0, "10:00:00.000 [t] INFO  a - late", dt.datetime(2026, 3, 20))]
+    df = spark.createDataFrame(rows, "host string, file_path string, byte_offset long, line string, received_at timestamp_ntz")
+    table = os.path.join(tempfile.mkdtemp(prefix="events-"), "events")
+    write_event_table(event_rows_by_position(df.limit(0)), table)
+    got = upsert_late_lines(spark, table, df).collect()
+    assert [(r["file_path"], r["byte_offset"]) for r in got] == [("/logs/h/app.2026-03-02.0.log", 0)]
+    assert read_committed_events(spark, os.path.join(tempfile.mkdtemp(prefix="incr-"), "t")).count() == 0
