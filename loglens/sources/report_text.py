@@ -56,6 +56,15 @@ def read_interval_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     return classified.withColumn("n", checked).where(F.col("n").isNotNull()).drop("status")
 
 
+def read_interval_count_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Saved report files (a file, folder or glob) as typed ``report_path, interval_label, n``
+    rows; a line without a count field fails the job."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("report_path"), F.col("value").alias("line")
+    )
+    return read_interval_counts(lines).select("report_path", "interval_label", "n")
+
+
 def saved_report_line_check(lines: DataFrame, keys: tuple[str, ...] = ("report_path",)) -> DataFrame:
     """Per report file: lines, and how many were accepted, skipped and lacking a count."""
     c = classify_report_lines(lines)

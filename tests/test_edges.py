@@ -246,6 +246,10 @@ def test_saved_report_files_and_text_logs_feed_the_jobs(spark):
         fh.write("10:00:00-10:00:20,2\n10:00:20-10:00:40,x\n10:00:40-10:01:00,2\n")
     got = read_interval_counts(read_saved_report_files(spark, folder)).select("interval_label", "n").collect()
     assert sorted(map(tuple, got)) == [("10:00:00-10:00:20", 2), ("10:00:40-10:01:00", 2)]
+    from loglens.sources.report_text import read_interval_count_files
+
+    direct = read_interval_count_files(spark, os.path.join(folder, "part-*")).select("interval_label", "n").collect()
+    assert sorted(map(tuple, direct)) == sorted(map(tuple, got))
     logs = tempfile.mkdtemp(prefix="textlogs-")
     with open(os.path.join(logs, "app.2026-03-02.0.log"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(EDGE_LOG) + "\n")
