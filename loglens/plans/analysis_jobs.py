@@ -203,7 +203,9 @@ def reorder_saved_interval_counts(
         .partitionBy("report_path")
         .text(out)
     )
-    written = spark.read.text(out)
+    written = spark.read.option("lineSep", "\n").text(out)
+    if "report_path" not in written.columns:
+        return spark.createDataFrame([], "report_path string, n bigint, interval_label string")
     fields = F.split(F.col("value"), ",", 2)
     return (
         written.select(
