@@ -1,9 +1,10 @@
 """Run the range reports for every stored parameter set in a single pass over the lines.
 
 The settings table is configuration: a handful of rows that does not grow with the logs. It is
-validated with Spark expressions, its size is checked, and only then is it broadcast and joined
-to the lines with the setting's own condition (time range and search text). Each line is read
-once for all settings instead of once per setting.
+validated with Spark expressions, listed once per hour its range touches, its size is checked,
+and only then is it broadcast and joined to the lines on the hour, with the setting's own
+condition (time range and search text) on top. Each line is read once for all settings instead
+of once per setting, and meets only the settings that cover its hour.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import tod_ms_col
-from loglens.functions.timeofday import format_hms
+from loglens.functions.timeofday import HOUR_MS, format_hms
 
 # Settings are configuration; more than this many rows means the wrong table was passed.
 MAX_SETTINGS = 10_000
@@ -35,23 +36,42 @@ def valid_settings(settings: DataFrame, need_interval: bool) -> DataFrame:
 
 
 def _checked_broadcast(settings: DataFrame) -> DataFrame:
-    n = settings.limit(MAX_SETTINGS + 1).count()
-    if n > MAX_SETTINGS:
+    n = settings.limit(24 * MAX_SETTINGS + 1).count()
+    if n > 24 * MAX_SETTINGS:
         raise ValueError(f"more than {MAX_SETTINGS} report settings; this is not a settings table")
     return F.broadcast(settings)
 
 
+def _settings_by_hour(settings: DataFrame) -> DataFrame:
+    """One row per (setting, hour of the day its range touches); none when start >= end."""
+    first = F.floor(F.col("start_ms") / F.lit(HOUR_MS))
+    last = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(HOUR_MS))
+    hours = F.when(F.col("start_ms") < F.col("end_ms"), F.sequence(first, last)).otherwise(F.array())
+    return settings.withColumn("_hour", F.explode(hours))
+
+
 def _matches_per_setting(logs: DataFrame, settings: DataFrame, need_interval: bool) -> DataFrame:
-    s = _checked_broadcast(valid_settings(settings, need_interval))
+    """Lines joined with every setting whose range and text they match.
+
+    A range join written as an equi-join: each setting is listed once per hour of the day its
+    range touches (at most 24 rows per setting) and each line carries its hour, so the join is
+    a broadcast hash join on the hour with the exact range and text test as its condition, and
+    a line meets only the settings that cover its hour.
+    """
+    s = _checked_broadcast(_settings_by_hour(valid_settings(settings, need_interval)))
     rows = logs.where(
         F.col("tod_ms").isNotNull() & F.col("level").isNotNull() & F.col("message").isNotNull()
-    ).select("level", "tod_ms", F.lower("message").alias("_lower_message"))
+    ).select(
+        "level", "tod_ms", F.lower("message").alias("_lower_message"),
+        F.floor(F.col("tod_ms") / F.lit(HOUR_MS)).alias("_hour"),
+    )
     cond = (
-        (rows["tod_ms"] > s["start_ms"])
+        (rows["_hour"] == s["_hour"])
+        & (rows["tod_ms"] > s["start_ms"])
         & (rows["tod_ms"] < s["end_ms"])
         & rows["_lower_message"].contains(s["needle"])
     )
-    return rows.join(s, cond, "inner")
+    return rows.join(s, cond, "inner").drop(s["_hour"])
 
 
 def level_counts_for_all_settings(logs: DataFrame, settings: DataFrame) -> DataFrame:
