@@ -57,9 +57,14 @@ def _dirs(work_dir: str, name: str) -> tuple[str, str]:
     return join_path(work_dir, name, "checkpoint"), join_path(work_dir, name, "result")
 
 
+# A run compacts its result snapshot once this many micro-batches have accumulated since the
+# last compaction.
+COMPACT_EVERY_BATCHES = 20
+
+
 def _current(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Compact the keyed snapshot after a run, then read the current result from it."""
-    compact_keyed_snapshot(spark, sink, schema, keys)
+    """Compact the keyed snapshot when enough batches accumulated, then read the current result."""
+    compact_keyed_snapshot(spark, sink, schema, keys, min_new_batches=COMPACT_EVERY_BATCHES)
     return read_keyed_snapshot(spark, sink, schema, keys)
 
 

@@ -76,20 +76,28 @@ def read_keyed_snapshot(spark: SparkSession, sink_dir: str, schema: T.StructType
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def compact_keyed_snapshot(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str]) -> int | None:
-    """Write the current result as a base covering every batch written so far; returns its id.
-
-    Run it between runs of the stream. Readers use a base only once its write has committed, so
-    a compaction stopped halfway is ignored (and left in place; the next compaction, after more
-    batches, writes a base with a newer id).
+def compact_keyed_snapshot(
+    spark: SparkSession, sink_dir: str, schema: T.StructType, keys: list[str], min_new_batches: int = 1
+) -> int | None:
+    """Write the current result as a base covering every batch written so far; returns the id
+    of the newest base (``None`` while there is none).
+
+    Run it between runs of the stream. It writes only when at least ``min_new_batches`` batches
+    arrived since the last base, since each base rewrites the whole current result. Readers use
+    a base only once its write has committed, so a compaction stopped halfway is ignored (and
+    left in place; a later compaction writes a base with a newer id).
     """
     ids = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, sink_dir) if n.startswith("batch_id=")]
     if not ids:
         return None
     upto = max(ids)
+    base_id = _latest_base(spark, sink_dir)
+    new_batches = upto - base_id if base_id is not None else upto + 1
+    if new_batches < min_new_batches:
+        return base_id
     final = f"{sink_dir.rstrip('/')}_base/upto={upto}"
     if path_exists(spark, final):
-        return _latest_base(spark, sink_dir)
+        return base_id
     read_keyed_snapshot(spark, sink_dir, schema, keys).write.mode("errorifexists").parquet(final)
     return upto
 
