@@ -77,6 +77,30 @@ def level_counts_by_service(logs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def error_share_by_service_day(logs: DataFrame, files: DataFrame) -> DataFrame:
+    """Per (service, log date): lines with a level, ERROR lines and their share.
+
+    Lines are counted per file first, so the manifest join sees one row per file; files the
+    manifest does not list form the null service and take their date from the file name.
+    """
+    per_file = (
+        logs.where(F.col("level").isNotNull())
+        .groupBy("file_path")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(F.col("level") == F.lit("ERROR"), 1)).alias("n_errors"),
+        )
+    )
+    services = files.select("file_path", "service")
+    return (
+        with_log_date(per_file, files)
+        .join(services, "file_path", "left")
+        .groupBy("service", "log_date")
+        .agg(F.sum("n_lines").cast("long").alias("n_lines"), F.sum("n_errors").cast("long").alias("n_errors"))
+        .withColumn("error_share", F.col("n_errors").cast("double") / F.col("n_lines"))
+    )
+
+
 def manifest_gaps(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Listed files without lines (``no_lines``) and line files missing from the manifest."""
     per_file = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -70,6 +70,11 @@ def manifest_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.manifest_gaps(read_log_lines(spark, tables_dir), read_log_files(spark, tables_dir))
 
 
+def error_share_by_service_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, ERROR lines and ERROR share per service and calendar day."""
+    return manifest.error_share_by_service_day(parsed_log_lines(spark, tables_dir), read_log_files(spark, tables_dir))
+
+
 def late_arrivals_job(spark: SparkSession, tables_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Per host: timed lines, lines received over an hour after writing, and the worst delay."""
     return manifest.late_arrivals(

@@ -255,3 +255,9 @@ l AS (SELECT level, CASE WHEN sep > 0 AND len(tk) >= 4 THEN tk[-1] END AS logger
 SELECT logger, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE level = 'ERROR') AS BIGINT) AS n_errors,
   CAST(count(*) FILTER (WHERE level = 'ERROR') AS DOUBLE) / count(*) AS error_share
 FROM l WHERE logger IS NOT NULL GROUP BY logger"""
+
+ERROR_SHARE_BY_SERVICE_DAY_SQL = f"""WITH {DATED_CTE}
+SELECT service, log_date, CAST(count(*) AS BIGINT) AS n_lines,
+  CAST(count(*) FILTER (WHERE level = 'ERROR') AS BIGINT) AS n_errors,
+  CAST(count(*) FILTER (WHERE level = 'ERROR') AS DOUBLE) / count(*) AS error_share
+FROM dated WHERE level IS NOT NULL GROUP BY service, log_date"""

@@ -31,6 +31,7 @@ CASES = [
     (A.malformed_share_by_host_job, S.MALFORMED_SHARE_BY_HOST_SQL),
     (A.noon_fold_differences_job, S.NOON_FOLD_DIFFERENCES_SQL),
     (A.error_counts_by_logger_job, S.ERROR_COUNTS_BY_LOGGER_SQL),
+    (A.error_share_by_service_day_job, S.ERROR_SHARE_BY_SERVICE_DAY_SQL),
     (A.level_counts_for_all_settings_job, S.LEVEL_COUNTS_FOR_ALL_SETTINGS_SQL),
     (A.error_intervals_for_all_settings_job, S.ERROR_INTERVALS_FOR_ALL_SETTINGS_SQL),
     (A.read_interval_counts_job, S.READ_INTERVAL_COUNTS_SQL),
