@@ -26,6 +26,7 @@ JVM_ONLY = [
     R.char_counts_by_timestamp_rows, R.level_distribution_by_interval_job, R.rank_error_intervals_job,
     A.extract_pattern_instances_job, A.longest_match_by_level_job, A.dedupe_resent_lines_job,
     A.file_line_summary_job, A.error_bursts_job, A.group_multiline_errors_job, A.level_counts_by_service_job,
+    A.error_counts_by_logger_job, A.error_share_by_service_day_job, A.level_counts_for_all_settings_job,
 ]
 
 
