@@ -27,3 +27,18 @@ def test_ingest_from_a_table_folder(spark, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "events")
     assert main(["ingest", "--tables", tables_dir("sf0.001"), "--output", out]) == 0
     assert os.path.isdir(os.path.join(out, "events")) and os.path.isdir(os.path.join(out, "quarantine"))
+
+
+def test_reports_from_text_files(spark, capsys):
+    # Made-up log lines for the test.
+    logs = tempfile.mkdtemp(prefix="cli-logs-")
+    with open(os.path.join(logs, "app.2026-03-02.0.log"), "w", encoding="utf-8") as fh:
+        fh.write("10:00:01.000 [t-1] ERROR a.B$ - disk full\n10:00:02.000 [t-1] INFO  a.B$ - disk ok\n")
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "run")
+    args = ["reports", "--lines", logs, "--output", out, "--start", "09:00:00.000", "--end", "11:00:00.000",
+            "--interval", "60", "--needle", "disk"]
+    assert main(args) == 0
+    capsys.readouterr()
+    with open([os.path.join(out, "output1", p) for p in os.listdir(os.path.join(out, "output1"))
+               if p.startswith("part-")][0], encoding="utf-8") as fh:
+        assert fh.read() == "ERROR,1\nINFO,1\n"
