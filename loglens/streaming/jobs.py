@@ -7,7 +7,7 @@ and returns the current result as a batch DataFrame read from the sink.
 State lives in the query checkpoints under ``work_dir``:
 
 * counts per level, per bucket and per timestamp -- streaming aggregations (update mode);
-* seen file positions -- ``applyInPandasWithState`` keyed by position, with no expiry;
+* seen file positions -- ``applyInPandasWithState`` keyed by file byte range, with no expiry;
 * event-time windows -- ``window`` aggregations, with a watermark where late lines may drop.
 """
 
