@@ -7,8 +7,11 @@ lang, source) and returns one DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglens.llm import packing
+from loglens.llm import decontamination, licenses, packing, personal_data, quality_classifier, quality_rules
+
+COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +21,45 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 token ids: one row for each piece."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), with_ids=False)
+
+
+def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License labels of each document: from exact notices (base) and from edited ones."""
+    found = licenses.find_license_notices(_table(spark, tables_dir, "documents"))
+    base = F.filter("notices", lambda n: (n["errors"] == 0) & n["label"].isin(*COUNTED_NOTICES))
+    joined = lambda notices: F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+    return found.withColumn("_base", base).select(
+        "doc_id", "n_words", F.size("_base").cast("long").alias("n_base"),
+        F.array_min(F.col("_base")["first_word"]).alias("first_word"), F.array_max(F.col("_base")["first_word"]).alias("last_word"),
+        joined(F.col("_base")).alias("base_labels"), joined(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices")["similarity"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of pattern spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter("_base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.withColumn("_base", base).select(
+        "doc_id", *[count(k) for k in personal_data.KINDS], F.sha2(joined(F.col("_base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of each document and whether rules and perplexity keep it."""
+    judged = quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         F.col("rule_failed").alias("base_failed"), "kept", "log_perplexity")
+
+
+def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark text that it holds, values exchanged or not."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's perplexity under trusted text, its language's limit and whether it is kept."""
+    judged = quality_classifier.classify_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.withColumnRenamed("accepted", "kept")
