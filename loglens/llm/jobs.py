@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, licenses, packing, personal_data, quality_classifier, quality_rules
+from loglens.llm import decontamination, licenses, packing, personal_data, quality_classifier, quality_rules, repeated_passages
 
 COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
@@ -63,3 +63,9 @@ def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's perplexity under trusted text, its language's limit and whether it is kept."""
     judged = quality_classifier.classify_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.withColumnRenamed("accepted", "kept")
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in repeated passages, and a digest of the rest."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
