@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, licenses, packing, personal_data, quality_classifier, quality_rules, repeated_passages
+from loglens.llm import decontamination, licenses, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
 
 COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
@@ -69,3 +69,11 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand in repeated passages, and a digest of the rest."""
     left = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document stand in repeated strings of 200 bytes, and a digest of the rest."""
+    left = suffix_dedup.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["length"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))

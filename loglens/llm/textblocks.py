@@ -46,7 +46,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _byte_values(fold_case: bool) -> np.ndarray:
+def byte_values(fold_case: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
     if fold_case:
         values[65:91] = values[97:123]
@@ -118,7 +118,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case:
         return np.zeros(0, np.uint64)
     power, inverse = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * power[: len(data)], out=total[1:])
+    np.cumsum(byte_values(fold_case)[data] * power[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start])
 
 
