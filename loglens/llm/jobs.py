@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, licenses, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
+from loglens.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
 
 COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
@@ -77,3 +77,9 @@ def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["length"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, by two-word shingles; the smallest id is kept."""
+    found = near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
