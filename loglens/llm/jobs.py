@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
+from loglens.llm import decontamination, katz, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
 
 COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
@@ -83,3 +83,10 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by two-word shingles; the smallest id is kept."""
     found = near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a Katz model; a fifth of them is held out of training."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    scored = katz.score_texts(_table(spark, tables_dir, "documents"), remainder == 1)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.col("unigram_score").alias("base_score"), "score")

@@ -176,3 +176,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return signed.join(found, ["print1", "print2"], "left").select(
         F.col("id").alias(doc_id), "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The documents without all but one of each near-duplicate group, with all their columns.
+
+    The smallest id of a group stays, once if several rows have it. Rows with a null id all stay.
+    """
+    groups = written(near_duplicate_groups(docs, doc_id, text, shingle, percent).select(F.col(doc_id).alias("_id"), "component_id"), "near-duplicates")
+    dropped = groups.where("_id <> component_id").select("_id").distinct()
+    repeated = groups.where("_id is not null").groupBy("_id").count().where("count > 1").select("_id")
+    left = docs.join(dropped, docs[doc_id] == dropped["_id"], "left_anti")
+    once = left.join(repeated, left[doc_id] == repeated["_id"], "left_anti")
+    return once.unionByName(left.join(repeated, left[doc_id] == repeated["_id"], "left_semi").dropDuplicates([doc_id]))
