@@ -104,7 +104,7 @@ def fuzzy_places(joined: str, notice: Notice) -> list[tuple[int, int, int]]:
 
 def notices_in(words: bytes, notices: Sequence[Notice]) -> list[dict]:
     """All notices in blank-joined words, by first word and label; exact places are never lost."""
-    found = []
+    found: list[tuple[int, int, int, Notice]] = []
     joined = ""
     for notice in notices:
         keys = [w.encode() for w in notice.exact] or [notice.phrase.encode()]
@@ -116,13 +116,14 @@ def notices_in(words: bytes, notices: Sequence[Notice]) -> list[dict]:
             taken = {at for at, _, _ in places}
             near = fuzzy_places(joined, notice)
             places += [p for p in near if p[2] and not any(p[0] < a + len(notice.phrase) and a < p[1] for a in taken)]
-        for begin, end, errors in places:
-            text = joined[begin:end]
-            found.append({
-                "label": notice.label, "first_word": joined.count(" ", 0, begin) - 1, "n_words": text.count(" ") + 1,
-                "errors": errors, "similarity": 1.0 - errors / len(notice.phrase), "text": text,
-            })
-    return sorted(found, key=lambda f: (f["first_word"], f["label"]))
+        found += [(*place, notice) for place in places]
+    out, at, word = [], 0, -1
+    for begin, end, errors, notice in sorted(found, key=lambda f: (f[0], f[3].label)):
+        word, at = word + joined.count(" ", at, begin), begin
+        text = joined[begin:end]
+        out.append({"label": notice.label, "first_word": word, "n_words": text.count(" ") + 1, "errors": errors,
+                    "similarity": 1.0 - errors / len(notice.phrase), "text": text})
+    return out
 
 
 def find_license_notices(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",),

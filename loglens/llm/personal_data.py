@@ -10,6 +10,7 @@ has elsewhere in the document. What the patterns found is fixed.
 from __future__ import annotations
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,14 +27,16 @@ TRAINING_DOCUMENTS = 2_000  # documents with candidates that the weights are fit
 NEAR = 60  # characters between neighbours that are linked
 ROUNDS = 8  # of message passing: enough to cross the short chains between repeats
 LEAST_PROBABILITY = 0.6
+SAME_KIND = 4.0  # expected potential of two alike candidates to be of one kind, before any evidence
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NUMBERS = re.compile(r"(?<![A-Za-z0-9])[+(]?[0-9](?:[ ().:/_-]{0,2}[0-9]){6,18}(?![A-Za-z0-9])")
-_SPELT = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]+)+")
+_SPELT = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+ ?(?:@|\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]+)+")
 _SPELT_OUT = re.compile(r" ?[(\[]?\b(at|dot)\b[)\]]? ?")
 
 SPANS_SCHEMA = "spans array<struct<kind: string, start: long, end: long, text: string, by_pattern: boolean, probability: double>>"
@@ -51,11 +54,27 @@ def passes_luhn(digits: str) -> bool:
     return (sum(int(c) for c in digits[-1::-2]) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each address, from left to right.
+
+    The name is read backwards from the ``@``, so long runs without one cost nothing.
+    """
+    taken = 0
+    for m in _DOMAIN.finditer(text):
+        if m.start() > taken and text[m.start() - 1] in _LOCAL:
+            yield taken + len(text[taken : m.start()].rstrip(_LOCAL)), m.end()
+            taken = m.end()
+
+
+def _is_ip(text: str) -> bool:
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in text.split(".")))
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind number and end of what the patterns accept, in text order."""
-    found = [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = [(a, 0, b) for a, b in email_spans(text)]
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if _is_ip(m[0])]
         for m in _CARD.finditer(text):
             digits = _digits(m[0])
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -144,20 +163,28 @@ def _around(links: Sequence[tuple[int, int]], known: np.ndarray) -> np.ndarray:
 def fit(examples: Sequence[tuple[np.ndarray, np.ndarray, Sequence, Sequence]], steps: int = 300) -> Weights:
     """Fit the potentials by pseudo-likelihood: each label given its form and the linked labels.
 
-    Every example is also used with its form hidden, which teaches the links to carry a label.
+    Every example is also used with its form hidden, which teaches the links to carry a label. An
+    open candidate that is like a known one has no sure label and is left out.
     """
     if not examples:
-        zero = np.zeros((N_LABELS, N_LABELS))
-        return Weights(np.zeros((N_FEATURES, N_LABELS)), zero, zero)
-    form = np.concatenate([e[0] for e in examples])
-    links = np.concatenate([np.hstack([_around(e[2], e[1]), _around(e[3], e[1])]) for e in examples])
-    label = np.eye(N_LABELS)[np.concatenate([e[1] for e in examples])]
+        return Weights(np.zeros((N_FEATURES, N_LABELS)), np.zeros((N_LABELS, N_LABELS)), SAME_KIND * np.eye(N_LABELS))
+    forms, links, labels = [], [], []
+    for form, known, near, alike in examples:
+        around = _around(alike, known)
+        sure = (known > 0) | ~around[:, 1:].any(axis=1)
+        near, alike = ([(i, j) for i, j in pairs if sure[i] and sure[j]] for pairs in (near, alike))
+        forms.append(form[sure])
+        links.append(np.hstack([_around(near, known), _around(alike, known)])[sure])
+        labels.append(known[sure])
+    form, links, label = np.concatenate(forms), np.concatenate(links), np.eye(N_LABELS)[np.concatenate(labels)]
     hidden = form * (np.arange(N_FEATURES) == 0)
     x = np.vstack([np.hstack([form, links]), np.hstack([hidden, links])])
     y = np.vstack([label, label])
-    w = np.zeros((x.shape[1], N_LABELS))
+    prior = np.zeros((x.shape[1], N_LABELS))
+    prior[-N_LABELS:] = SAME_KIND * np.eye(N_LABELS)
+    w = prior.copy()
     for _ in range(steps):
-        w += 0.5 * (x.T @ (y - _softmax(x @ w)) / len(x) - 1e-3 * w)
+        w += 0.5 * (x.T @ (y - _softmax(x @ w)) / len(x) - 1e-3 * (w - prior))
     near, alike = w[N_FEATURES : N_FEATURES + N_LABELS], w[N_FEATURES + N_LABELS :]
     return Weights(w[:N_FEATURES], (near + near.T) / 2, (alike + alike.T) / 2)
 
