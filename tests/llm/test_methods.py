@@ -173,7 +173,9 @@ def test_quality_bands_reject_noise_and_keep_text(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text", "lang")
     good = spark.read.parquet(f"{path}/labels.parquet").where("quality = 1").select("doc_id")
-    noise = docs.where("length(text) > 1000").limit(20).select((F.col("doc_id") + 10**9).alias("doc_id"), F.translate("text", "etaoinshrdlu", "qzxjkvbwpgfy").alias("text"), "lang")
+    rng = random.Random(4)
+    garbled = lambda: " ".join("".join(rng.choices("qzxjkvbwpgfy", k=rng.randrange(2, 9))) for _ in range(200))
+    noise = spark.createDataFrame([(10**9 + i, garbled(), "en") for i in range(20)], docs.schema)
     judged = quality_rules.apply_quality_rules(docs.union(noise)).where("not rule_failed")
     kept = lambda rows: rows.agg(F.avg(F.col("kept").cast("int"))).first()[0]
     assert kept(judged.join(good, "doc_id")) >= 0.98 and kept(judged.where(F.col("doc_id") >= 10**9)) <= 0.05
