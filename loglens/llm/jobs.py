@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontamination, katz, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
+from loglens.llm.storage import bound_batches
 
 COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand tables to Python by size, since a fixed number of long texts may not fit in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -14,6 +21,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     ``setCheckpointDir``) must name a folder that every executor can reach.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")

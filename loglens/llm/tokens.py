@@ -25,7 +25,7 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Ids of words, remembered by the word's hash."""
+    """Ids of words, remembered by the word's hash in sorted arrays."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -35,50 +35,52 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[int, int] = {}
-        self.ends = np.zeros(1 << 16, np.int64)
+        self.known = np.zeros(0, np.uint64)
+        self.start, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 18, np.uint32)
+        self.used = 0
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Tokenise new words in one call, each closed by a special token, and remember them."""
-        plain = [w for w in words if "<|" not in w]
-        ids = np.array(self.tokenizer.encode(_BETWEEN.join(plain) + _BETWEEN, add_special_tokens=False).ids, np.uint32)
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words on end and how many each has, from one call with a special token between."""
+        text = _BETWEEN.encode().join([*words, b""]).decode("utf-8")
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         cuts = np.flatnonzero(ids == self.between)
-        pieces = iter(np.split(ids, cuts))
-        found, skip = [], 0
-        for w in words:
-            if "<|" in w:
-                found.append(np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32))
-            else:
-                found.append(next(pieces)[skip:])
-                skip = 1
-        known = len(self.index)
-        lengths = np.array([len(f) for f in found])
-        while known + len(words) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        begin = int(self.ends[known])
-        while begin + int(lengths.sum()) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ends[known + 1 : known + 1 + len(words)] = begin + np.cumsum(lengths)
-        self.ids[begin : begin + int(lengths.sum())] = np.concatenate(found)
-        self.index.update(zip(hashes, range(known, known + len(words))))
+        return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
+
+    def _learn(self, keys: np.ndarray, places: np.ndarray, words: list[bytes]) -> None:
+        """Tokenise new words and enter them at their places in the sorted arrays."""
+        odd = [i for i, w in enumerate(words) if b"<|" in w]  # may hold special tokens themselves
+        ids, count = self._encode([b"" if b"<|" in w else w for w in words])
+        if odd:
+            apart = [self.tokenizer.encode(words[i].decode("utf-8"), add_special_tokens=False).ids for i in odd]
+            ids = np.insert(ids, np.repeat(np.cumsum(count)[odd], [len(x) for x in apart]), np.concatenate([np.array(x, np.uint32) for x in apart]))
+            count[odd] = [len(x) for x in apart]
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.known = np.insert(self.known, places, keys)
+        self.start = np.insert(self.start, places, self.used + np.cumsum(count) - count)
+        self.count = np.insert(self.count, places, count)
+        self.used += len(ids)
 
     def block(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's words, and where each text's ids start (one more than texts)."""
         if not len(words.start):
             return np.zeros(0, np.uint32), np.zeros(len(words.bounds), np.int64)
-        if len(self.index) > MOST_WORDS:
+        if len(self.known) > MOST_WORDS:
             self._forget()
         distinct, at, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.index]
-        if new:
+        entry = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        if len(self.known):
+            new = self.known[np.minimum(entry, len(self.known) - 1)] != distinct
+        if new.any():
             raw = words.data.tobytes()
-            spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
-            self._learn([keys[i] for i in new], [raw[a:b].decode("utf-8") for a, b in spans])
-        entry = np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))[back]
-        start, count = self.ends[entry], self.ends[entry + 1] - self.ends[entry]
-        total = np.concatenate([[0], np.cumsum(count)])
+            self._learn(distinct[new], entry[new], [raw[a:b] for a, b in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())])
+            entry = np.searchsorted(self.known, distinct)
+        entry = entry[back]
+        start, count = self.start[entry], self.count[entry]
+        total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
         take = np.repeat(start - total[:-1], count) + np.arange(total[-1])
         return self.ids[take], total[words.first]
 
