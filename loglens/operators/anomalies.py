@@ -7,9 +7,9 @@ itself), pooled over those days and shrunk toward the host's overall ERROR rate
 The score is a binomial z-score with one extra unit of variance,
 ``(errors - lines * rate) / sqrt(lines * rate * (1 - rate) + 1)``, which keeps a handful of
 errors among a handful of lines from scoring as high as a real storm. A bucket is flagged when
-the score exceeds ``z``, it holds at least ``min_errors`` errors, and the host has the bucket on
-at least ``min_days`` days. A storm that recurs at the same time every day is learned as normal
-for that time of day.
+the score exceeds ``z`` and it holds at least ``min_errors`` errors. A bucket that a host has on
+one day only is held against the host's overall rate, so new hosts are scored too. A storm that
+recurs at the same time every day is learned as normal for that time of day.
 
 Everything is aggregations and joins on aggregated keys; the per-line work is one partial
 aggregation.
@@ -30,7 +30,6 @@ def error_rate_anomalies(
     interval_s: int = 600,
     z: float = 4.0,
     min_errors: int = 3,
-    min_days: int = 3,
     prior_lines: float = 10.0,
 ) -> DataFrame:
     """Flagged (host, day, bucket) rows with their counts, baseline and score."""
@@ -51,7 +50,6 @@ def error_rate_anomalies(
         .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_errors").alias("n_errors"))
     )
     per_bucket = daily.groupBy("host", "bucket_ms").agg(
-        F.count(F.lit(1)).alias("days"),
         F.sum("n_lines").alias("bucket_lines"),
         F.sum("n_errors").alias("bucket_errors"),
     )
@@ -66,7 +64,6 @@ def error_rate_anomalies(
     scored = (
         daily.join(per_bucket, ["host", "bucket_ms"])
         .join(per_host, "host")
-        .where(F.col("days") >= F.lit(min_days))
         .withColumn("baseline_rate", rate)
         .withColumn("expected_errors", expected)
         .withColumn("score", (F.col("n_errors") - expected) / F.sqrt(variance + F.lit(1.0)))

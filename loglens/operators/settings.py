@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import tod_ms_col
-from loglens.functions.timeofday import HOUR_MS, format_hms
+from loglens.functions.timeofday import format_hms
 
-# Settings are configuration; more than this many rows means the wrong table was passed.
-MAX_SETTINGS = 10_000
+MINUTE_MS = 60_000
 
 
 def valid_settings(settings: DataFrame, need_interval: bool) -> DataFrame:
@@ -35,43 +34,36 @@ def valid_settings(settings: DataFrame, need_interval: bool) -> DataFrame:
     return df.where(cond)
 
 
-def _checked_broadcast(settings: DataFrame) -> DataFrame:
-    n = settings.limit(24 * MAX_SETTINGS + 1).count()
-    if n > 24 * MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} report settings; this is not a settings table")
-    return F.broadcast(settings)
-
-
-def _settings_by_hour(settings: DataFrame) -> DataFrame:
-    """One row per (setting, hour of the day its range touches); none when start >= end."""
-    first = F.floor(F.col("start_ms") / F.lit(HOUR_MS))
-    last = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(HOUR_MS))
-    hours = F.when(F.col("start_ms") < F.col("end_ms"), F.sequence(first, last)).otherwise(F.array())
-    return settings.withColumn("_hour", F.explode(hours))
+def _settings_by_minute(settings: DataFrame) -> DataFrame:
+    """One row per (setting, minute of the day its range touches); none when start >= end."""
+    first = F.floor(F.col("start_ms") / F.lit(MINUTE_MS))
+    last = F.floor((F.col("end_ms") - F.lit(1)) / F.lit(MINUTE_MS))
+    minutes = F.when(F.col("start_ms") < F.col("end_ms"), F.sequence(first, last)).otherwise(F.array())
+    return settings.withColumn("_minute", F.explode(minutes))
 
 
 def _matches_per_setting(logs: DataFrame, settings: DataFrame, need_interval: bool) -> DataFrame:
     """Lines joined with every setting whose range and text they match.
 
-    A range join written as an equi-join: each setting is listed once per hour of the day its
-    range touches (at most 24 rows per setting) and each line carries its hour, so the join is
-    a broadcast hash join on the hour with the exact range and text test as its condition, and
-    a line meets only the settings that cover its hour.
+    A range join written as an equi-join: each setting is listed once per minute of the day
+    its range touches (at most 1,440 rows per setting) and each line carries its minute. The exact
+    range and text test is the condition, and a line meets only the settings that cover its minute.
+    Spark broadcasts the settings while they are few.
     """
-    s = _checked_broadcast(_settings_by_hour(valid_settings(settings, need_interval)))
+    s = _settings_by_minute(valid_settings(settings, need_interval))
     rows = logs.where(
         F.col("tod_ms").isNotNull() & F.col("level").isNotNull() & F.col("message").isNotNull()
     ).select(
         "level", "tod_ms", F.lower("message").alias("_lower_message"),
-        F.floor(F.col("tod_ms") / F.lit(HOUR_MS)).alias("_hour"),
+        F.floor(F.col("tod_ms") / F.lit(MINUTE_MS)).alias("_minute"),
     )
     cond = (
-        (rows["_hour"] == s["_hour"])
+        (rows["_minute"] == s["_minute"])
         & (rows["tod_ms"] > s["start_ms"])
         & (rows["tod_ms"] < s["end_ms"])
         & rows["_lower_message"].contains(s["needle"])
     )
-    return rows.join(s, cond, "inner").drop(s["_hour"])
+    return rows.join(s, cond, "inner").drop(s["_minute"])
 
 
 def level_counts_for_all_settings(logs: DataFrame, settings: DataFrame) -> DataFrame:

@@ -208,9 +208,7 @@ def reorder_saved_interval_counts(
         .partitionBy("report_path")
         .text(out)
     )
-    written = spark.read.option("lineSep", "\n").text(out)
-    if "report_path" not in written.columns:
-        return spark.createDataFrame([], "report_path string, n bigint, interval_label string")
+    written = spark.read.schema("value string, report_path string").option("lineSep", "\n").text(out)
     fields = F.split(F.col("value"), ",", 2)
     return (
         written.select(
@@ -238,6 +236,6 @@ def write_report_csv_job(spark: SparkSession, tables_dir: str, output_dir: str |
     counts = reports.level_counts(parsed_log_lines(spark, tables_dir))
     out = output_dir or new_run_dir(spark, "level-report")
     report_text.write_report_csv(spark, counts, out, "level", "n", single_file=True)
-    written = spark.read.text(out).select(F.col("value").alias("text"))
+    written = spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("text"))
     # One small file: its lines keep their order in a single partition.
     return written.coalesce(1).withColumn("pos", F.monotonically_increasing_id() + 1).select("pos", "text")

@@ -35,7 +35,7 @@ from loglens.plans.common import (
     join_path,
     new_run_dir,
 )
-from loglens.sources.fs import path_exists
+from loglens.sources.fs import list_subfolders, path_exists
 from loglens.sources.report_text import write_report_csv
 from loglens.sources.tables import read_log_files, read_log_lines
 from loglens.sources.text import scan_log_lines
@@ -169,7 +169,7 @@ def run_all_reports(
     for name, (df, key, value, order, single) in outputs.items():
         write_report_csv(spark, df, join_path(output_dir, name), key, value, order, single_file=single)
     counts = [
-        spark.read.text(join_path(output_dir, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        spark.read.option("lineSep", "\n").text(join_path(output_dir, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"
         )
         for name in REPORT_FOLDERS
@@ -305,13 +305,11 @@ def ingest_new_files(
 
 def _next_run_id(spark: SparkSession, target_dir: str) -> int:
     """A run id above every id written so far, committed or not."""
-    events_dir = join_path(target_dir, "events")
-    if not path_exists(spark, events_dir):
-        return 1
-    schema = T.StructType([T.StructField("byte_offset", T.LongType()), T.StructField("run_id", T.LongType())])
-    last = spark.read.schema(schema).parquet(events_dir).agg(F.max("run_id")).first()[0]
-    taken = committed_files(spark, target_dir).agg(F.max("run_id")).first()[0]
-    return max(last or 0, taken or 0) + 1
+    used = [committed_files(spark, target_dir).agg(F.max("run_id")).first()[0]]
+    for table in ("events", "quarantine"):
+        folders = list_subfolders(spark, join_path(target_dir, table))
+        used += [int(name.split("=", 1)[1]) for name in folders if name.startswith("run_id=")]
+    return max(i or 0 for i in used) + 1
 
 
 def read_committed_events(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -327,17 +325,26 @@ def read_committed_events(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(events_dir).join(runs, "run_id", "left_semi")
 
 
+def read_committed_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The malformed lines of runs recorded in the commit log, each with its reason."""
+    runs = committed_files(spark, target_dir).select("run_id").distinct()
+    schema = "file_path string, byte_offset bigint, line string, reason string, run_id bigint"
+    quarantine_dir = join_path(target_dir, "quarantine")
+    if not path_exists(spark, quarantine_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(quarantine_dir).join(runs, "run_id", "left_semi")
+
+
 def incremental_ingest_with_restart_job(spark: SparkSession, tables_dir: str, files_per_run: int = 50) -> DataFrame:
-    """Ingest closed files in arrival order over several runs, one of them stopped before its
-    commit, then finish with full runs; returns the committed event table."""
+    """Ingest closed files in arrival order: a first run, one stopped before its commit, and one
+    that takes all that is left; returns the committed event table."""
     lines = read_log_lines(spark, tables_dir)
     files = read_log_files(spark, tables_dir)
     target = new_run_dir(spark, "incremental")
     ingest_new_files(spark, lines, files, target, max_files=files_per_run)
     # A run that stops after writing its events but before its commit.
     ingest_new_files(spark, lines, files, target, max_files=files_per_run, commit=False)
-    while ingest_new_files(spark, lines, files, target, max_files=files_per_run * 4) > 0:
-        pass
+    ingest_new_files(spark, lines, files, target)
     return read_committed_events(spark, target).select(
         "file_path", "byte_offset", "event_time", "level", "message", "file_arrived_at"
     )
@@ -371,27 +378,18 @@ def write_event_table(events: DataFrame, table_dir: str) -> None:
     events.write.mode("errorifexists").partitionBy("log_date").parquet(table_dir)
 
 
-# A late batch touching more dates than this is merged without partition pruning.
-MAX_PRUNED_DATES = 10_000
-
-
 def upsert_late_lines(spark: SparkSession, table_dir: str, late_lines: DataFrame) -> DataFrame:
     """Merge late and re-sent lines into the event table at ``table_dir`` by file position.
 
     Positions already in the table are left as they are; new positions are appended as new
     files, so existing files are never rewritten. The table is partitioned by ``log_date`` and
-    the date is part of the position key, so only the partitions of the late batch's dates are
-    read to find positions already present (the dates are few; their number is checked).
+    the date is part of the position key, so only the partitions from the late batch's first date
+    to its last, and those of undated rows, are read to find positions already present.
     """
     late = event_rows_by_position(late_lines).checkpoint(eager=True)
-    dates = late.select("log_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()
+    first, last = late.agg(F.min("log_date"), F.max("log_date")).first()
     existing = spark.read.schema(UPSERT_SCHEMA).parquet(table_dir).select(*POSITION_KEYS)
-    if len(dates) <= MAX_PRUNED_DATES:
-        values = [r[0] for r in dates if r[0] is not None]
-        keep = F.col("log_date").isin(values) if values else F.lit(False)
-        if any(r[0] is None for r in dates):
-            keep = keep | F.col("log_date").isNull()
-        existing = existing.where(keep)
+    existing = existing.where(F.col("log_date").isNull() | F.col("log_date").between(F.lit(first), F.lit(last)))
     keys = late.select(*POSITION_KEYS)
     same = (
         existing["log_date"].eqNullSafe(keys["log_date"])

@@ -25,11 +25,15 @@ from loglens.sources.fs import list_subfolders, path_exists
 from loglens.sources.tables import LOG_LINES_SCHEMA
 
 
+# Spark leaves out files that are older than the newest one by more than this; moved files keep their old times.
+NEVER_TOO_OLD = "36500d"
+
+
 def log_line_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of log line rows from Parquet files landing in ``landing_dir``."""
-    reader = spark.readStream.schema(LOG_LINES_SCHEMA)
+    """A stream of log line rows from Parquet files landing in ``landing_dir``, whatever their age."""
+    reader = spark.readStream.schema(LOG_LINES_SCHEMA).option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)

@@ -317,3 +317,41 @@ def test_merge_into_an_empty_table_and_read_before_any_run(spark):
     got = upsert_late_lines(spark, table, df).collect()
     assert [(r["file_path"], r["byte_offset"]) for r in got] == [("/logs/h/app.2026-03-02.0.log", 0)]
     assert read_committed_events(spark, os.path.join(tempfile.mkdtemp(prefix="incr-"), "t")).count() == 0
+
+
+def test_templates_merge_until_nothing_moves(spark):
+    """All 256 messages of eight words, each one of two, are one template."""
+    from itertools import product
+
+    from loglens.operators.templates import message_templates
+
+    rows = [(" ".join(words), "INFO") for words in product("xy", repeat=8)]
+    logs = spark.createDataFrame(rows, "message string, level string")
+    assert [tuple(r) for r in message_templates(logs).collect()] == [(" ".join(["<*>"] * 8), 8, 256)]
+
+
+def test_old_files_reach_the_stream(spark, tmp_path):
+    """A file moved into the landing folder keeps its old time and is still read."""
+    import os
+    import time
+
+    from loglens.sources.tables import LOG_LINES_SCHEMA
+    from loglens.streaming.runtime import log_line_stream
+
+    def land(age_days):
+        before = set(tmp_path.rglob("*.parquet"))
+        spark.createDataFrame([(None,) * len(LOG_LINES_SCHEMA)], LOG_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        for f in set(tmp_path.rglob("*.parquet")) - before:
+            if f.is_file():
+                os.utime(f, (time.time() - 86_400 * age_days,) * 2)
+
+    def run():
+        stream = log_line_stream(spark, f"{tmp_path}/in").writeStream.format("parquet")
+        stream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+        return spark.read.parquet(f"{tmp_path}/out").count()
+
+    land(0)
+    assert run() == 1
+    land(8)
+    land(0)
+    assert run() == 3
