@@ -4,7 +4,7 @@ Documents with equal shingle sets form a class with one representative. Represen
 a band of their signatures are candidates. Within a band's bucket not all pairs are formed: each
 representative is first compared with one other, then with the largest group that has formed in
 its buckets, and only groups that are still apart are compared in full. Group members are compared
-in blocks, so neither a bucket nor a group has to fit into one task. Every link is confirmed on the
+in blocks, on both sides, so neither a bucket nor a group has to fit into one task. Every link is confirmed on the
 full shingle sets.
 """
 
@@ -26,8 +26,8 @@ from loglens.llm.textblocks import Words, blocks, large_texts, mix, window_hashe
 
 SHINGLE = 5
 PERCENT = 80
-BAND_ROWS = 5  # with 42 bands, a pair at 80 percent is missed once in 10 million times
-BLOCK = 500  # group members that one comparison holds
+BAND_ROWS = 7  # with 60 bands, a pair at 80 percent is missed less than once in a million times
+BLOCK = 1_000_000  # shingles of group members, and of probes, that one comparison holds on average
 SET_BYTES = 5  # of each shingle hash kept for comparisons
 
 
@@ -67,15 +67,16 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """The packed shingle set of each text: id, items."""
+    """The packed shingle set of each text and its size: id, n, items."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, bounds in blocks(large_texts(batch.column(1))):
-                items = [pack(s)[: SET_BYTES * len(s)] for s in shingle_sets(data, bounds, size)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(items, pa.binary())], ["id", "items"])
+                sets = shingle_sets(data, bounds, size)
+                items = [pack(s)[: SET_BYTES * len(s)] for s in sets]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(items, pa.binary())], ["id", "n", "items"])
 
-    return docs.mapInArrow(cut, f"id {docs.schema['id'].dataType.simpleString()}, items binary")
+    return docs.mapInArrow(cut, f"id {docs.schema['id'].dataType.simpleString()}, n long, items binary")
 
 
 def _items(packed: bytes) -> np.ndarray:
@@ -85,21 +86,24 @@ def _items(packed: bytes) -> np.ndarray:
 
 def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Probes (id, group) that are similar enough to a member (id, group) of the group: a, b."""
-    sized = members.join(probes.select("group").distinct(), "group", "left_semi")
-    sizes = sized.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    met = members.join(probes.select("group").distinct(), "group", "left_semi")
+    blocks_of = lambda side, name: side.join(sets.select("id", "n"), "id").groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).alias(name))
+    sizes = blocks_of(met, "parts").join(blocks_of(probes, "slices"), "group")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     tasks = 16 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.pmod(F.xxhash64("group", "part"), F.lit(tasks)).alias("task")
-    held = sized.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    held = held.join(sets, "id").select(task, "group", "part", "id", "items")
-    asked = probes.join(sizes, "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    asked = asked.join(sets, "id").select(task, *[F.col(c).alias(f"asked_{c}") for c in ("group", "part", "id", "items")])
+    task = F.pmod(F.xxhash64("group", "part", "slice"), F.lit(tasks)).alias("task")
+    held = met.join(sizes, "group").withColumn("part", own("parts")).withColumn("slice", each("slices"))
+    held = held.join(sets, "id").select(task, "group", "part", "slice", "id", "items")
+    asked = probes.join(sizes, "group").withColumn("slice", own("slices")).withColumn("part", each("parts"))
+    asked = asked.join(sets, "id").select(task, *[F.col(c).alias(f"asked_{c}") for c in ("group", "part", "slice", "id", "items")])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         groups = defaultdict(list)
-        for i, key in enumerate(zip(left["group"].to_pylist(), left["part"].to_pylist())):
+        for i, key in enumerate(zip(*(left[c].to_pylist() for c in ("group", "part", "slice")))):
             groups[key].append(i)
         questions = defaultdict(list)
-        for i, key in enumerate(zip(right["asked_group"].to_pylist(), right["asked_part"].to_pylist())):
+        for i, key in enumerate(zip(*(right[f"asked_{c}"].to_pylist() for c in ("group", "part", "slice")))):
             questions[key].append(i)
         found = []
         for key, rows in questions.items():
@@ -164,10 +168,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         apart = met.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("size", "group")).alias("top")).where("n > 1")
         own = placed.join(apart, "key")
         if everything:
-            others = met.join(apart.select("key"), "key").select("key", F.col("group").alias("to"), F.struct("size", "group").alias("rank"))
+            # All of a bucket have met its largest group of before, unless that has grown since.
+            others = met.join(apart.select("key"), "key").join(tested, ["key", "group", "size"], "left_anti").select("key", F.col("group").alias("to"), F.struct("size", "group").alias("rank"))
             probes = own.join(others, "key").where(F.struct("size", "group") < F.col("rank"))
         else:
             probes = own.withColumn("to", F.col("top.group")).where("group <> to")
+            tested = apart.select("key", "top.group", "top.size")
         probes = written(probes.select("id", F.col("to").alias("group")).distinct(), "probes")
         links = written(links.union(_links(probes, groups.select("group", "id"), sets, percent)), "links")
         groups = _grouped(members, links)
@@ -184,8 +190,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     The smallest id of a group stays, once if several rows have it. Rows with a null id all stay.
     """
     groups = written(near_duplicate_groups(docs, doc_id, text, shingle, percent).select(F.col(doc_id).alias("_id"), "component_id"), "near-duplicates")
-    dropped = groups.where("_id <> component_id").select("_id").distinct()
-    repeated = groups.where("_id is not null").groupBy("_id").count().where("count > 1").select("_id")
-    left = docs.join(dropped, docs[doc_id] == dropped["_id"], "left_anti")
-    once = left.join(repeated, left[doc_id] == repeated["_id"], "left_anti")
-    return once.unionByName(left.join(repeated, left[doc_id] == repeated["_id"], "left_semi").dropDuplicates([doc_id]))
+    marks = groups.where("_id is not null").groupBy("_id").agg(F.max(F.col("_id") != F.col("component_id")).alias("_drop"), F.count("*").alias("_rows"))
+    marks = marks.where("_drop or _rows > 1")
+    marked = docs.join(marks, docs[doc_id] == marks["_id"], "left")  # one shuffle of the texts serves all that follows
+    once, several = marked.where(marks["_rows"].isNull()), marked.where(~marks["_drop"])
+    own = [docs[c] for c in docs.columns]
+    return once.select(own).unionByName(several.select(own).dropDuplicates([doc_id]))

@@ -17,7 +17,7 @@ import numpy as np
 
 from loglens.llm.textblocks import mix
 
-SLOTS = 211
+SLOTS = 421
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
