@@ -3,7 +3,8 @@
 Documents with equal shingle sets form a class with one representative. Representatives that share
 a band of their signatures are candidates. Within a band's bucket not all pairs are formed: each
 representative is first compared with one other, then with the largest group that has formed in
-its buckets, and only groups that are still apart are compared in full. Group members are compared
+its buckets, and only groups that are still apart are compared in full, if short sketches of the
+signatures leave it open that they are similar. Group members are compared
 in blocks, on both sides, so neither a bucket nor a group has to fit into one task. Every link is confirmed on the
 full shingle sets.
 """
@@ -12,16 +13,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.shards import pack, unpack
 from loglens.llm.storage import written
-from loglens.llm.superminhash import band_keys, signatures
+from loglens.llm.superminhash import SKETCH_BITS, SLOTS, band_keys, most_different, signatures, sketches
 from loglens.llm.textblocks import Words, blocks, large_texts, mix, window_hashes
 
 SHINGLE = 5
@@ -29,6 +31,7 @@ PERCENT = 80
 BAND_ROWS = 7  # with 60 bands, a pair at 80 percent is missed less than once in a million times
 BLOCK = 1_000_000  # shingles of group members, and of probes, that one comparison holds on average
 SET_BYTES = 5  # of each shingle hash kept for comparisons
+SKETCHED = 16  # members of a group in one bucket whose sketches are looked at; larger groups are always compared
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
@@ -46,7 +49,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.nda
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, the number of shingles, two fingerprints of the set and its band keys."""
+    """doc_id, the number of shingles, two fingerprints of the set, its band keys and its sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,14 +59,14 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
                 start = np.concatenate([[0], np.cumsum(count)])
                 every = np.concatenate(sets)
                 prints = [np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(every ^ np.uint64(salt)))])[start]) for salt in (1, 2)]
-                bands = band_keys(signatures(every, start), BAND_ROWS)
+                table = signatures(every, start)
+                lists = [pa.FixedSizeListArray.from_arrays(pa.array(t.view(np.int64).ravel()), t.shape[1]).cast(pa.list_(pa.int64())) for t in (band_keys(table, BAND_ROWS), sketches(table))]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, end - first), pa.array(count, pa.int64()), *[pa.array(p.view(np.int64)) for p in prints],
-                    pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), bands.shape[1]).cast(pa.list_(pa.int64())),
-                ], ["id", "n_shingles", "print1", "print2", "bands"])
+                    batch.column(0).slice(first, end - first), pa.array(count, pa.int64()), *[pa.array(p.view(np.int64)) for p in prints], *lists,
+                ], ["id", "n_shingles", "print1", "print2", "bands", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, n_shingles long, print1 long, print2 long, bands array<long>")
+    return docs.mapInArrow(sign, f"id {kind}, n_shingles long, print1 long, print2 long, bands array<long>, sketch array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -130,6 +133,13 @@ def _links(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
     return held.groupBy("task").cogroup(asked.groupBy("task")).applyInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _may_be_similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether two sketches differ in no more slots than those of similar sets do."""
+    words = -(-SLOTS // 64)
+    differs = lambda i: reduce(Column.bitwiseOR, [one[i + words * b].bitwiseXOR(other[i + words * b]) for b in range(SKETCH_BITS)])
+    return reduce(Column.__add__, [F.bit_count(differs(i)) for i in range(words)]) <= most_different(percent / 100)
+
+
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members (key, id) with their group after all links so far, and its size."""
     found = connected_components(links)
@@ -147,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     signed = written(_signed(docs, shingle), "signatures")
-    classes = signed.where("n_shingles > 0 and id is not null").groupBy("print1", "print2").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    classes = signed.where("n_shingles > 0 and id is not null").groupBy("print1", "print2").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     classes = written(classes, "classes")
     banded = classes.select("id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
@@ -164,13 +174,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Then with the largest group of each bucket, and last with every group that is still apart.
     for everything in (False, True):
         placed = members.select("key", "id").join(groups, "id")
-        met = placed.groupBy("key", "group").agg(F.first("size").alias("size"))
+        met = placed.groupBy("key", "group").agg(F.first("size").alias("size"), F.count("*").alias("held"))
         apart = met.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("size", "group")).alias("top")).where("n > 1")
         own = placed.join(apart, "key")
         if everything:
             # All of a bucket have met its largest group of before, unless that has grown since.
-            others = met.join(apart.select("key"), "key").join(tested, ["key", "group", "size"], "left_anti").select("key", F.col("group").alias("to"), F.struct("size", "group").alias("rank"))
-            probes = own.join(others, "key").where(F.struct("size", "group") < F.col("rank"))
+            own = own.join(classes.select("id", "sketch"), "id")
+            others = met.join(apart.select("key"), "key").join(tested, ["key", "group", "size"], "left_anti")
+            shown = own.join(others.where(F.col("held") <= SKETCHED).select("key", "group"), ["key", "group"], "left_semi")
+            shown = shown.groupBy("key", "group").agg(F.collect_list("sketch").alias("sketches"))
+            others = others.join(shown, ["key", "group"], "left").select("key", F.col("group").alias("to"), F.struct("size", "group").alias("rank"), "sketches")
+            alike = F.exists("sketches", lambda other: _may_be_similar(F.col("sketch"), other, percent))
+            probes = own.join(others, "key").where((F.struct("size", "group") < F.col("rank")) & (F.col("sketches").isNull() | alike))
         else:
             probes = own.withColumn("to", F.col("top.group")).where("group <> to")
             tested = apart.select("key", "top.group", "top.size")

@@ -13,11 +13,14 @@ often, which is all the variance depends on.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from loglens.llm.textblocks import mix
 
 SLOTS = 421
+SKETCH_BITS = 4
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -58,3 +61,19 @@ def band_keys(table: np.ndarray, rows: int) -> np.ndarray:
             key = mix(key ^ table[:, slot])
         keys[:, band] = key
     return keys
+
+
+def sketches(table: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` bits of every slot: one row of 64-bit words for each set, one bit plane after another."""
+    planes = [np.packbits((table >> np.uint64(bit) & np.uint64(1)).astype(bool), axis=1) for bit in range(SKETCH_BITS)]
+    pad = -planes[0].shape[1] % 8
+    return np.hstack([np.pad(p, ((0, 0), (0, pad))) for p in planes]).view(np.int64)
+
+
+def most_different(similarity: float, slots: int = SLOTS) -> int:
+    """How many slots may differ between the sketches of two sets that are this similar.
+
+    Five standard deviations above the mean, so a pair is missed less than once in a million times.
+    """
+    share = (1 - similarity) * (1 - 0.5**SKETCH_BITS)
+    return math.ceil(slots * share + 5 * math.sqrt(slots * share * (1 - share)))

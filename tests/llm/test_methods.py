@@ -123,6 +123,24 @@ def test_superminhash_estimates_jaccard():
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.03
 
 
+def test_sketches_of_similar_sets_pass():
+    """Sets at the limit of similarity always pass, those far below it hardly ever."""
+    rng = np.random.default_rng(2)
+    passed = {}
+    for share in (0.5, 0.8):
+        kept = []
+        for size in (5, 40, 400, 3000) * 25:
+            common, extra = round(size * share), size - round(size * share)
+            both = rng.integers(0, 2**63, size).astype(np.uint64)
+            left, right = both[: common + extra // 2], np.concatenate([both[:common], both[common + extra // 2 :]])
+            words = superminhash.sketches(superminhash.signatures(np.concatenate([left, right]), np.array([0, len(left), len(left) + len(right)])))
+            planes = (words[0] ^ words[1]).reshape(superminhash.SKETCH_BITS, -1)
+            differ = int(np.bitwise_count(np.bitwise_or.reduce(planes).view(np.uint64)).sum())
+            kept.append(differ <= superminhash.most_different(0.8))
+        passed[share] = np.mean(kept)
+    assert passed[0.8] == 1 and passed[0.5] < 0.05
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(100, 101)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
