@@ -32,9 +32,12 @@ def event_time_col(log_date: str = "log_date", tod_ms: str = "tod_ms"):
     return F.timestamp_add("MILLISECOND", F.col(tod_ms), F.col(log_date).cast("timestamp_ntz"))
 
 
-def with_log_date(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``log_date``: the manifest's date for listed files, else the date in the file name."""
-    dates = files.select("file_path", F.col("log_date").alias("_listed_date"))
+def with_log_date(rows: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+    """Add ``log_date``: the manifest's date for listed files, else the date in the file name.
+
+    Further manifest ``columns`` come from the same join and are null for files it does not list.
+    """
+    dates = files.select("file_path", F.col("log_date").alias("_listed_date"), *columns)
     return (
         rows.join(dates, "file_path", "left")
         .withColumn("log_date", F.coalesce("_listed_date", date_from_file_name("file_path")))
@@ -42,10 +45,10 @@ def with_log_date(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def event_dates_from_file_names(logs: DataFrame, files: DataFrame) -> DataFrame:
-    """Every timed row with its ``log_date`` and calendar ``event_time``."""
+def event_dates_from_file_names(logs: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+    """Every timed row with its ``log_date``, calendar ``event_time`` and manifest ``columns``."""
     timed = logs.where(F.col("tod_ms").isNotNull())
-    return with_log_date(timed, files).withColumn("event_time", event_time_col())
+    return with_log_date(timed, files, *columns).withColumn("event_time", event_time_col())
 
 
 def level_counts_by_host_day(logs: DataFrame, files: DataFrame) -> DataFrame:
@@ -91,10 +94,8 @@ def error_share_by_service_day(logs: DataFrame, files: DataFrame) -> DataFrame:
             F.count(F.when(F.col("level") == F.lit("ERROR"), 1)).alias("n_errors"),
         )
     )
-    services = files.select("file_path", "service")
     return (
-        with_log_date(per_file, files)
-        .join(services, "file_path", "left")
+        with_log_date(per_file, files, "service")
         .groupBy("service", "log_date")
         .agg(F.sum("n_lines").cast("long").alias("n_lines"), F.sum("n_errors").cast("long").alias("n_errors"))
         .withColumn("error_share", F.col("n_errors").cast("double") / F.col("n_lines"))
@@ -162,16 +163,13 @@ def delivery_delay_quantiles_by_service(
     quantiles come from ``percentile_approx`` summaries, so memory per service is bounded and
     each value's rank is within ``n / accuracy`` of the requested rank.
     """
-    timed = event_dates_from_file_names(logs, files).where(F.col("event_time").isNotNull())
+    timed = event_dates_from_file_names(logs, files, "service").where(F.col("event_time").isNotNull())
     delay_s = F.floor(
         F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at")) / F.lit(1_000_000)
     )
-    services = files.select("file_path", "service")
     q = F.percentile_approx("_delay_s", [0.5, 0.9, 0.99], accuracy)
     return (
-        timed.select("file_path", "received_at", "event_time")
-        .withColumn("_delay_s", delay_s.cast("long"))
-        .join(services, "file_path", "left")
+        timed.select("service", delay_s.cast("long").alias("_delay_s"))
         .groupBy("service")
         .agg(F.count(F.lit(1)).alias("n_timed"), q.alias("_q"))
         .select(

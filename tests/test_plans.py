@@ -9,6 +9,7 @@ import pytest
 
 from loglens.plans import analysis_jobs as A
 from loglens.plans import report_jobs as R
+from loglens.plans import sketch_jobs as K
 from tests.conftest import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -59,3 +60,9 @@ def test_scan_reads_only_needed_columns(spark):
 def test_manifest_join_is_planned_as_broadcast_when_small(spark):
     text = plan_text(A.level_counts_by_service_job(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+@pytest.mark.parametrize("job", [A.error_share_by_service_day_job, K.delivery_delay_quantiles_by_service_job], ids=lambda j: j.__name__)
+def test_dates_and_services_come_from_one_manifest_join(spark, job):
+    tree = plan_text(job(spark, tables_dir("sf0.001"))).split("\n\n")[0]
+    assert tree.count("Join") == 1 and tree.count("Scan parquet") == 2
