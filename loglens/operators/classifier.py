@@ -2,13 +2,12 @@
 
 A Spark ML pipeline, all in the JVM: lower-cased letter tokens of the message body, hashed term
 frequencies, and a multinomial naive Bayes model, which trains in a single aggregation pass.
-Lines with a standard level are the training set; a seeded share of them is held out to measure
-accuracy.
+Lines with a standard level are the training set; a seeded share of their messages is held out to
+measure accuracy.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -37,17 +36,16 @@ def _level_model(num_features: int) -> Pipeline:
 def train_level_classifier(
     logs: DataFrame, num_features: int = 1 << 18, holdout: float = 0.2, seed: int = 42
 ) -> tuple[PipelineModel, float]:
-    """Fit on lines with a standard level; return the model and its held-out accuracy."""
+    """Fit on lines with a standard level; return the model and its held-out accuracy.
+
+    Lines are held out by a hash of their message, so copies of one message are never on both sides.
+    """
     labeled = with_body(logs).where(F.col("level").isin(*STANDARD_LEVELS) & F.col("body").isNotNull())
-    labeled = labeled.select("level", "body").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train, test = labeled.randomSplit([1.0 - holdout, holdout], seed)
-        model = _level_model(num_features).fit(train)
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-        accuracy = evaluator.evaluate(model.transform(test))
-    finally:
-        labeled.unpersist()
-    return model, accuracy
+    labeled = labeled.select("level", "body")
+    held_out = F.pmod(F.xxhash64("body", F.lit(seed)), F.lit(10_000)) < F.lit(holdout * 10_000)
+    model = _level_model(num_features).fit(labeled.where(~held_out))
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
+    return model, evaluator.evaluate(model.transform(labeled.where(held_out)))
 
 
 def predict_levels(model: PipelineModel, logs: DataFrame) -> DataFrame:
