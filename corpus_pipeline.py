@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier
+from loglens.llm.membership import without_ids
 from loglens.llm.storage import written
 
 
@@ -35,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark questions."""
-    leaks = decontamination.find_leaks(docs, _table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "left_anti")
+    leaks = decontamination.find_leaks(docs, _table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    return without_ids(docs, "doc_id", written(leaks, "leaks"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

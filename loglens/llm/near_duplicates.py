@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
+from loglens.llm.membership import split_by_ids
 from loglens.llm.shards import pack, unpack
 from loglens.llm.storage import written
 from loglens.llm.superminhash import SKETCH_BITS, SLOTS, band_keys, most_different, signatures, sketches
@@ -162,7 +163,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     banded = classes.select("id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
     members = written(banded.join(shared, "key").select("key", "id", "hub"), "buckets")
-    sets = written(_sets(docs.join(members.select("id").distinct(), "id", "left_semi"), shingle).dropDuplicates(["id"]), "sets")
+    candidates, _ = split_by_ids(docs, "id", members.select("id"))
+    sets = written(_sets(candidates, shingle).dropDuplicates(["id"]), "sets")
 
     # First each one with the hub that it shares most bands with.
     best = Window.partitionBy("id").orderBy(F.desc("n"), "group")
@@ -206,8 +208,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     groups = written(near_duplicate_groups(docs, doc_id, text, shingle, percent).select(F.col(doc_id).alias("_id"), "component_id"), "near-duplicates")
     marks = groups.where("_id is not null").groupBy("_id").agg(F.max(F.col("_id") != F.col("component_id")).alias("_drop"), F.count("*").alias("_rows"))
-    marks = marks.where("_drop or _rows > 1")
-    marked = docs.join(marks, docs[doc_id] == marks["_id"], "left")  # one shuffle of the texts serves all that follows
+    marks = written(marks.where("_drop or _rows > 1"), "marks")
+    listed, free = split_by_ids(docs, doc_id, marks.select("_id"))
+    marked = listed.join(marks, listed[doc_id] == marks["_id"], "left")
     once, several = marked.where(marks["_rows"].isNull()), marked.where(~marks["_drop"])
-    own = [docs[c] for c in docs.columns]
-    return once.select(own).unionByName(several.select(own).dropDuplicates([doc_id]))
+    own = [listed[c] for c in docs.columns]
+    return free.unionByName(once.select(own)).unionByName(several.select(own).dropDuplicates([doc_id]))

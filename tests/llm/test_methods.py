@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, superminhash
+from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, superminhash
 from loglens.llm.components import connected_components
 
 JOBS = [f for name, f in vars(jobs).items() if name.endswith("_job")]
@@ -147,6 +147,16 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(71)}, 100: 100, 101: 100}
 
 
+def test_ids_are_dropped_exactly(spark):
+    # Made-up rows: null and repeated ids, and a column whose name clashes with one used inside.
+    rows = [(i if i % 7 else None, f"text {i}", 1) for i in range(3000)] + [(3, "again", 1), (4, "again", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _dropped int")
+    left = membership.without_ids(docs, "doc_id", spark.range(0, 3000, 3).selectExpr("cast(id as int) as doc_id"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted((r for r in rows if r[0] is None or r[0] % 3), key=str)
+    nothing = spark.createDataFrame([], "doc_id long")
+    assert membership.without_ids(docs, "doc_id", nothing).count() == len(rows)
+
+
 def test_plan_fills_sequences():
     rng = random.Random(2)
     histogram = {rng.randrange(1, 65): rng.randrange(1, 50) for _ in range(40)}
