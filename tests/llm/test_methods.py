@@ -197,6 +197,17 @@ def test_classifier_tells_held_out_documents_apart(spark):
     assert shares[0] >= 0.95 and shares[1] <= 0.05
 
 
+@pytest.mark.parametrize("left", [0, 3])
+def test_classifier_keeps_good_text_of_languages_with_few_labels(spark, left):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("documents", "labels"))
+    french = labels.join(docs.where("lang = 'fr'").select("doc_id"), "doc_id")
+    known = labels.join(french, "doc_id", "left_anti").union(french.where("quality = 1").orderBy("doc_id").limit(left))
+    judged = quality_classifier.classify_quality(docs, known).join(french.select("doc_id", "quality"), "doc_id")
+    shares = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert shares[1] >= 0.95 and shares[0] <= 0.5
+
+
 def test_quality_bands_reject_noise_and_keep_text(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text", "lang")
