@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, capitalised words and units are replaced by typed placeholders and
 other words are lower-cased. Windows of a document's template are joined by hash with those of the
-benchmark. What stood in the placeholders must then map one to one from question to document, so
-a question with its values exchanged is found while a chance mix of the same words is not.
+benchmark. A window that holds the same words is a match whatever stands around it. In the others,
+what stood in the placeholders must map one to one from question to document, so a question with
+its values exchanged is found while a chance mix of the same words is not.
 
 Document windows pass a bitmap of fixed size before the join, so only those that may match are
 shuffled. A larger benchmark fills the bitmap and costs rows, never matches.
@@ -117,13 +118,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     asked = asked.withColumnsRenamed({"place": "_asked_place", "slots": "_asked_slots"})
     pairs = F.transform(F.arrays_zip(F.col("_asked_slots").alias("asked"), F.col("slots").alias("found")), lambda p: p)
     both = found.join(asked, ["size", "window"]).where(F.size("slots") == F.size("_asked_slots")).withColumn("_pairs", pairs)
-    both = both.where(_one_to_one(F.col("_pairs")))
-    # Windows of one passage keep their distance between document and question: judge them together.
+    exchanged = F.filter("_pairs", lambda p: p["asked"] != p["found"])
+    both = both.withColumn("_exchanged", exchanged).withColumn("_same", F.size("_exchanged") == 0)
+    fits = ~F.col("_same") & _one_to_one(F.col("_pairs"))
+    # Windows of one passage keep their distance between document and question: judge their exchanged values together.
     passage = both.groupBy("_doc", "_item", (F.col("place") - F.col("_asked_place")).alias("_shift")).agg(
-        F.array_distinct(F.flatten(F.collect_set("_pairs"))).alias("_pairs"),
-        F.count_distinct("place").alias("n_windows"), F.min("place").alias("first_place"),
-    ).where(_one_to_one(F.col("_pairs")))
-    return passage.groupBy(F.col("_doc").alias(doc_id), F.col("_item").alias(item_id)).agg(
-        F.sum("n_windows").alias("n_windows"), F.min("first_place").alias("first_place"),
-        F.max(F.forall("_pairs", lambda p: p["asked"] == p["found"])).alias("exact"),
+        F.collect_set(F.when(F.col("_same"), F.col("place"))).alias("_same_places"),
+        F.collect_set(F.when(fits, F.col("place"))).alias("_other_places"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(fits, F.col("_exchanged"))))).alias("_exchanged"),
+        F.min("_same").alias("_exact"),
+    )
+    places = F.when(_one_to_one(F.col("_exchanged")), F.array_union("_same_places", "_other_places")).otherwise(F.col("_same_places"))
+    return passage.withColumn("_places", places).where(F.size("_places") > 0).groupBy(F.col("_doc").alias(doc_id), F.col("_item").alias(item_id)).agg(
+        F.sum(F.size("_places")).alias("n_windows"), F.min(F.array_min("_places")).alias("first_place"), F.max("_exact").alias("exact"),
     )

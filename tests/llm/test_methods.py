@@ -185,6 +185,15 @@ def test_exchanged_values_are_found(spark):
     assert found == {(1, 7): True, (2, 7): False}
 
 
+def test_a_repeated_name_changed_once_hides_no_leak(spark):
+    question = ("Maria buys 12 apples and gives some of them to her brother before she walks slowly along the river to the "
+                "old market where Maria meets 5 friends who sell bread and cheese to people from the town")
+    once = question.replace("Maria", "Helen", 1)
+    docs = spark.createDataFrame([(1, once), (2, once.replace("5", "9")), (3, question)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["exact"] for r in found} == {1: False, 2: False, 3: True}
+
+
 def test_classifier_tells_held_out_documents_apart(spark):
     """Trusted documents that the model is not counted from pass; noise does not."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
