@@ -194,6 +194,14 @@ def test_a_repeated_name_changed_once_hides_no_leak(spark):
     assert {r["doc_id"]: r["exact"] for r in found} == {1: False, 2: False, 3: True}
 
 
+def test_copies_are_found_in_any_case_and_without_plain_words(spark):
+    questions = {1: "What is 12 + 45 * 3", 2: "Anna Berg, Carl Dahl and Eva Falk ran 5 km, 8 km and 12 km in May 2019", 3: "Where did Maria Stone and Peter Wood meet Anna Hill"}
+    rows = [(10 * i + k, f"so, {t} ok") for i, q in questions.items() for k, t in enumerate([q, q.lower(), q.upper()])]
+    docs = spark.createDataFrame([*rows, (99, "What is 13 + 46 * 4")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(questions.items()), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["exact"]) for r in found) == [(i, i // 10, True) for i, _ in rows]
+
+
 def test_classifier_tells_held_out_documents_apart(spark):
     """Trusted documents that the model is not counted from pass; noise does not."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
