@@ -24,7 +24,7 @@ CHUNK_BYTES = 8 << 20
 RELIABLE = 5  # larger counts are discounted by a constant only
 _END = np.uint64(0x656E64)
 _WORD, _PAIR, _CONTEXT = 0, 1, 2
-_FIRST = np.uint32(1 << 31)
+_FIRST = np.uint64(1 << 63)  # marks an answer; no count gets that far
 
 _STATS = [f"c{i}" for i in range(1, RELIABLE + 2)]
 _RESULT = "n_tokens long, n_known long, train_tokens long, unigram_score double, score double"
@@ -81,7 +81,7 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def _answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Training counts of words and pairs; a pair's first chunk is marked, to enter it only once."""
     asked = Asked(table.sort_by("chunk"), np.uint32)
-    total = np.bincount(asked.back, weights=asked.extra, minlength=len(asked.keys)).astype(np.uint32)
+    total = np.bincount(asked.back, weights=asked.extra, minlength=len(asked.keys)).astype(np.uint64)
     values = total[asked.back]
     values[asked.first] |= _FIRST
     return asked.answers(key[0].as_py(), key[1].as_py(), values)
@@ -112,8 +112,8 @@ class _Model:
         info = answered.filter(pc.is_valid(answered["total"])).slice(0, 1).to_pylist()[0]
         self.total, self.distinct = info["total"], info["distinct"]
         self.factors = discounts([info[c] for c in _STATS])
-        self.count = (answers_for(answered, _WORD, np.uint32) & ~_FIRST).astype(np.float64)
-        pairs = answers_for(answered, _PAIR, np.uint32)
+        self.count = (answers_for(answered, _WORD, np.uint64) & ~_FIRST).astype(np.float64)
+        pairs = answers_for(answered, _PAIR, np.uint64)
         self.first, self.pair_count = pairs >= _FIRST, pairs & ~_FIRST
         self.single = (self.count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
         context = np.maximum(self.count[tokens.pair_context], 1)

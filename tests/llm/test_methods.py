@@ -5,13 +5,16 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import types
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, superminhash
+from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, shards, superminhash
 from loglens.llm.components import connected_components
 
 JOBS = [f for name, f in vars(jobs).items() if name.endswith("_job")]
@@ -96,6 +99,19 @@ def test_katz_probabilities_add_up(spark):
     assert len(ratio) == 7 and all(0 < r for r in ratio)
 
 
+def test_counts_beyond_32_bits():
+    """Two chunks that each hold a word three thousand million times."""
+    keys, counts = np.array([5, 9], np.uint64), np.array([3_000_000_000, 1], np.uint32)
+    asked = pa.concat_tables([shards.questions(chunk, 1, katz._WORD, keys, counts) for chunk in (0, 1)])
+    answered = katz._answer((pa.scalar(0), pa.scalar(katz._WORD)), asked)
+    of_words = answered.filter(pc.equal(answered["chunk"], 1))
+    info = {"total": 6_000_000_002, "distinct": 2} | dict.fromkeys(katz._STATS, 0)
+    for column, value in info.items():
+        of_words = of_words.append_column(column, pa.array([value], pa.int64()))
+    tokens = types.SimpleNamespace(pair_context=np.zeros(0, np.int64))
+    assert katz._Model(tokens, of_words).count.tolist() == [6_000_000_000, 2]
+
+
 def test_good_turing_factors():
     factors = katz.discounts([100, 40, 20, 12, 8, 6])
     assert all(0 < f < 1 for f in factors) and factors[0] == pytest.approx((2 * 40 / 100 - 6 * 6 / 100) / (1 - 6 * 6 / 100))
