@@ -3,7 +3,7 @@
 Plain counts (words, symbols, repeated lines and phrases) are taken from each whole text. A
 Kneser-Ney model counted over all documents then gives each text a perplexity, and a document is
 rejected when it lies far outside the middle of its language, on either side: garbled text is
-above the band, machine-made repetition below.
+above the band, machine-made repetition below. Short texts have more room, as their mean strays further.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from loglens.llm.textblocks import Words, blocks, large_texts, mix, span_hashes,
 
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated three-word windows
-WIDTH = 8.0  # half-widths of the middle half of a language's documents that the band reaches out
+WIDTH = 4.0  # half-widths of the middle half of a language's documents that the band reaches out
+ALLOWANCE = 0.25  # added on both sides for a text of one byte; falls with the root of the length
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long, log_perplexity double"
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -84,6 +85,7 @@ def quality_counts(docs: DataFrame, model: kneser_ney.Model, text: str = "text",
             for first, end, data, bounds in blocks(large_texts(batch.column(text))):
                 columns = [batch.column(c).slice(first, end - first) for c in kept]
                 columns += [pa.array(c, pa.int64()) for c in text_counts(data, bounds)]
+                columns.append(pa.array(np.diff(bounds), pa.int64()))
                 columns.append(pa.array(-kneser_ney.mean_log10(table, data, bounds)))
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *(f.split()[0] for f in _COUNTS.split(", "))])
 
@@ -106,8 +108,9 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
     counted = counted.withColumn("rule_failed", failed)
     middle = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
     bands = counted.where(~F.col("rule_failed")).groupBy(F.col(lang).alias("_lang")).agg(middle.alias("_q"))
-    low = F.col("_q")[1] - width * (F.col("_q")[1] - F.col("_q")[0])
-    high = F.col("_q")[1] + width * (F.col("_q")[2] - F.col("_q")[1])
+    room = F.lit(ALLOWANCE) / F.sqrt(F.greatest(F.col("n_bytes"), F.lit(1)))
+    low = F.col("_q")[1] - width * (F.col("_q")[1] - F.col("_q")[0]) - room
+    high = F.col("_q")[1] + width * (F.col("_q")[2] - F.col("_q")[1]) + room
     judged = counted.join(bands, counted[lang].eqNullSafe(F.col("_lang")), "left")
     fits = F.coalesce(F.col("log_perplexity").between(low, high), F.lit(False))
     names = [c for c in counted.columns if c != lang or lang in keep]

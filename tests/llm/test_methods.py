@@ -260,3 +260,11 @@ def test_pipeline_packs_what_is_left(spark):
     total = spark.read.parquet(f"{path}/documents.parquet").count()
     assert 0.5 * total < len(ids) <= total
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_quality_bands_reject_labelled_bad_documents(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    judged = quality_rules.apply_quality_rules(spark.read.parquet(f"{path}/documents.parquet")).where("not rule_failed")
+    shares = judged.join(spark.read.parquet(f"{path}/labels.parquet").where("doc_id % 2 = 1"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
+    kept = {r["quality"]: r["share"] for r in shares.collect()}
+    assert kept[1] >= 0.99 and kept[0] <= 0.25
