@@ -29,7 +29,9 @@ from loglens.llm.textblocks import Words, blocks, large_texts, mix, window_hashe
 
 SHINGLE = 5
 PERCENT = 80
-BAND_ROWS = 7  # with 60 bands, a pair at 80 percent is missed less than once in a million times
+# With 60 bands and independent slots, a pair at 80 percent is missed less than once in a million times.
+# The slots of very small sets depend on each other, so their pairs are missed more often.
+BAND_ROWS = 7
 BLOCK = 1_000_000  # shingles of group members, and of probes, that one comparison holds on average
 SET_BYTES = 5  # of each shingle hash kept for comparisons
 SKETCHED = 16  # members of a group in one bucket whose sketches are looked at; larger groups are always compared
