@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, katz, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, suffix_dedup
-from loglens.llm.storage import bound_batches
+from loglens.llm import decontamination, katz, licenses, merkle, near_duplicates, packing, personal_data, prefix_trie, quality_classifier, quality_rules, repeated_passages, suffix_dedup, token_files
+from loglens.llm.storage import bound_batches, new_folder, written
 
 COUNTED_NOTICES = ("mit", "apache-2", "cc-by-nc")
 
@@ -92,3 +92,31 @@ def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
     scored = katz.score_texts(_table(spark, tables_dir, "documents"), remainder == 1)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.col("unigram_score").alias("base_score"), "score")
+
+
+def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to addressable files, and read back where each document lies in them."""
+    folder = new_folder(spark, "token-ids")
+    token_files.write_token_ids(_table(spark, tables_dir, "documents"), folder)
+    found = token_files.read_documents(spark, folder)
+    return found.select(F.col("key.k0").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def conversation_trie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each branched off the first conversation of its hundred."""
+    conv = F.col("conv_id")
+    nodes = prefix_trie.prefix_trie(_table(spark, tables_dir, "conversations"), base=conv - conv % 100, head=F.crc32(conv.cast("string")) % 6, longest_head=5)
+    return nodes.withColumnRenamed("saved_chars", "saved_tokens")
+
+
+def dataset_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether a copy with some texts in lower case still fits it."""
+    docs = _table(spark, tables_dir, "documents")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    changed = merkle.leaf_digest("doc_id", "source", "lang", "n_chars", F.translate("text", upper, lower))
+    leaves = docs.select("doc_id", "lang", merkle.leaf_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                         F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, changed).alias("changed"))
+    folder = new_folder(spark, "manifest")
+    merkle.write_manifest(written(leaves, "leaves"), folder)
+    checked = merkle.check_leaves(spark, folder, claimed="changed")
+    return checked.select("item.doc_id", "item.leaf", F.col("group_root").alias("subroot"), "root", "proof_sha256", "folded_root", "verified")

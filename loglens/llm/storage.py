@@ -14,17 +14,24 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder under the session's checkpoint folder and read it again.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder under the session's checkpoint folder.
 
-    This cuts the lineage, so a lost executor costs no earlier work. ``spark.checkpoint.dir`` (or
-    ``setCheckpointDir``) must name a folder that every executor can reach.
+    ``spark.checkpoint.dir`` (or ``setCheckpointDir``) must name a folder that every executor can reach.
     """
-    spark = df.sparkSession
-    bound_batches(spark)
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new shared folder and read it again.
+
+    This cuts the lineage, so a lost executor costs no earlier work.
+    """
+    spark = df.sparkSession
+    bound_batches(spark)
+    path = new_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
