@@ -1,12 +1,10 @@
-"""Per-file operators: re-sent copies, file summaries, shared timestamps, error bursts and
-multi-line errors.
-
-Ordered work inside a file (bursts, stack traces) is never done with one window over a whole
-file: a single file may hold a large share of all lines, and a window partition is processed by
-one task. Instead each file is cut into fixed chunks (of time for bursts, of bytes for stack
-traces), the ordered work runs per chunk, and only the few rows at chunk edges are stitched
-together in a second, much smaller ordered pass. Every window partition therefore has a size
-bound that does not grow with the file.
+"""Per-file operators: re-sent copies, file summaries, shared timestamps and error bursts.
+
+Ordered work inside a file is never done with one window over a whole file: a single file may hold
+a large share of all lines, and a window partition is processed by one task. Bursts are found in
+fixed chunks of time, and only the few rows at chunk edges are stitched together in a second, much
+smaller ordered pass. Every window partition therefore has a size bound that does not grow with the
+file.
 """
 
 from __future__ import annotations
@@ -14,14 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.parsing import level_col, strip_trailing_cr
-
-# Byte range of one chunk when scanning a file in offset order (1 MiB).
-OFFSET_CHUNK_BYTES = 1 << 20
-
-# Lines that continue the previous log line: stack frames and chained causes.
-CONTINUATION_PREFIXES = ("\t", "Caused by: ")
-
 
 def dedupe_resent_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_path, byte_offset): the earliest received copy.
@@ -147,63 +137,3 @@ def error_bursts(
             F.col("n").cast("long").alias("n_errors"),
         )
     )
-
-
-def is_continuation(line: str = "line"):
-    cond = F.lit(False)
-    for prefix in CONTINUATION_PREFIXES:
-        cond = cond | F.col(line).startswith(prefix)
-    return cond
-
-
-def group_multiline_errors(lines: DataFrame, chunk_bytes: int = OFFSET_CHUNK_BYTES) -> DataFrame:
-    """Attach stack-trace continuation lines to the nearest earlier ordinary line of the file.
-
-    Re-sent copies count once. Lines are hash-partitioned once by (file, byte chunk); that one
-    shuffle serves both the removal of copies and the ordered pass, in which a running maximum
-    finds the last head line before each continuation. Continuations at the top of a chunk take
-    the last head of the earlier chunks, found by a running maximum over one summary row per
-    chunk.
-    """
-    chunked = lines.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)))
-    best = F.min(F.struct("received_at", F.col("line").alias("line")))
-    unique = (
-        chunked.repartition("file_path", "_chunk")
-        .groupBy("file_path", "_chunk", "byte_offset")
-        .agg(best.alias("_b"))
-        .select("file_path", "_chunk", "byte_offset", strip_trailing_cr(F.col("_b.line")).alias("line"))
-    )
-    rows = unique.withColumn("_cont", is_continuation("line")).withColumn(
-        "_head",
-        F.when(~F.col("_cont"), F.struct(F.col("byte_offset").alias("off"), level_col("line").alias("level"))),
-    )
-    chunk = Window.partitionBy("file_path", "_chunk")
-    rows = rows.withColumns(
-        {
-            "_local_head": F.max("_head").over(
-                chunk.orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            "_chunk_head": F.max("_head").over(chunk),
-        }
-    )
-    carry = (
-        rows.groupBy("file_path", "_chunk")
-        .agg(F.max("_chunk_head").alias("_chunk_head"))
-        .withColumn(
-            "_carry_head",
-            F.max("_chunk_head").over(
-                Window.partitionBy("file_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .select("file_path", "_chunk", "_carry_head")
-    )
-    conts = rows.where(F.col("_cont")).join(carry, ["file_path", "_chunk"], "left")
-    conts = conts.withColumn("_owner", F.coalesce("_local_head", "_carry_head"))
-    return (
-        conts.where(F.col("_owner").isNotNull())
-        .groupBy("file_path", F.col("_owner.off").alias("byte_offset"), F.col("_owner.level").alias("level"))
-        .agg(
-            F.count(F.lit(1)).alias("n_continuations"),
-            F.max(F.col("line").startswith("Caused by: ")).alias("has_cause"),
-        )
-    )

@@ -12,10 +12,10 @@ join sees one row per file and key instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.structure import check_interval
+from loglens.operators.structure import check_interval, with_body
 
 # The date in a log file name such as ``app.2026-03-02.0.log.gz``.
 FILE_NAME_DATE_REGEX = r"app\.([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
@@ -153,6 +153,28 @@ def error_counts_by_day_bucket(logs: DataFrame, files: DataFrame, interval_s: in
     )
 
 
+def error_kind_col(body: str = "body"):
+    """The message with each blank-separated part that holds an ASCII digit replaced by ``<*>``.
+
+    The pattern starts only at the beginning of a part and never steps back, so it takes linear time.
+    """
+    return F.regexp_replace(F.col(body), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")
+
+
+def error_kind_history(logs: DataFrame, files: DataFrame, level: str = "ERROR") -> DataFrame:
+    """Each kind of ERROR message on each day: rows, hosts, and days since it was last seen.
+
+    A kind is the message without what varies (see :func:`error_kind_col`). ``days_since_seen`` is null
+    on a kind's first day. Lines are counted per file first, so the manifest join and the second
+    aggregation see one row for each file and kind; the last step orders the days of one kind.
+    """
+    errors = with_body(logs.where(F.col("level") == F.lit(level))).where(F.col("body").isNotNull())
+    per_file = errors.groupBy("file_path", "host", error_kind_col().alias("kind")).agg(F.count(F.lit(1)).alias("n"))
+    daily = with_log_date(per_file, files).groupBy("kind", "log_date").agg(F.sum("n").cast("long").alias("n"), F.countDistinct("host").alias("n_hosts"))
+    seen = F.lag("log_date").over(Window.partitionBy("kind").orderBy("log_date"))
+    return daily.withColumn("days_since_seen", F.datediff("log_date", seen))
+
+
 def delivery_delay_quantiles_by_service(
     logs: DataFrame, files: DataFrame, accuracy: int = 10_000
 ) -> DataFrame:

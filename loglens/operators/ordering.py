@@ -13,18 +13,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_global_position(df: DataFrame, order: list, pos_col: str = "pos") -> DataFrame:
-    """Add ``pos``, the 1-based place of each row in ``order`` (which must be a total order).
+def in_order(df: DataFrame, order: list) -> DataFrame:
+    """The rows sorted by ``order`` and checkpointed, so that several passes see the same partitions.
 
-    The sorted rows are checkpointed to the session's checkpoint folder so that both passes see
-    the same partitions; the per-partition offsets (one row per partition) are broadcast.
+    Adds ``_part``, the partition, and ``_rid``, which ascends with the order.
     """
-    ordered = (
+    return (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+
+
+def with_global_position(df: DataFrame, order: list, pos_col: str = "pos") -> DataFrame:
+    """Add ``pos``, the 1-based place of each row in ``order`` (which must be a total order).
+
+    The sorted rows are checkpointed to the session's checkpoint folder so that both passes see
+    the same partitions; the per-partition offsets (one row per partition) are broadcast.
+    """
+    ordered = in_order(df, order)
     sizes = ordered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
     )
@@ -37,6 +45,22 @@ def with_global_position(df: DataFrame, order: list, pos_col: str = "pos") -> Da
     )
 
 
+def with_group_position(ordered: DataFrame, groups: list[str], pos_col: str = "pos") -> DataFrame:
+    """Add ``pos``, the 1-based place of each row within its group, null groups included.
+
+    ``ordered`` comes from :func:`in_order`, sorted by ``groups`` first. A group may span any number
+    of partitions: each of its parts adds the sizes of the parts before it.
+    """
+    parts = ordered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1
+    parts = parts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in groups], offset.alias("_offset"))
+    same = (F.col("_part") == F.col("_p"))
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return ordered.join(parts, same).withColumn(pos_col, F.col("_rid") + F.col("_offset")).drop("_part", "_rid", "_p", "_offset", *[f"_g_{g}" for g in groups])
+
+
 def sort_report_by_key(report: DataFrame, key: str) -> DataFrame:
     """Number a report's rows by its text key in ascending binary (UTF-8 byte) order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import files as file_ops
-from loglens.operators import manifest, patterns, reports, settings, stats
+from loglens.operators import manifest, neighbours, patterns, reports, settings, stats
 from loglens.operators.ordering import sort_report_by_key
 from loglens.plans.common import DEFAULT_NEEDLE, DEFAULT_REGEX, new_run_dir, parsed_log_lines
 from loglens.sources import report_text
@@ -114,7 +114,7 @@ def error_bursts_job(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000,
 
 def group_multiline_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stack-trace continuation lines attached to the line they follow."""
-    return file_ops.group_multiline_errors(read_log_lines(spark, tables_dir))
+    return neighbours.group_multiline_errors(read_log_lines(spark, tables_dir))
 
 
 # Statistics ----------------------------------------------------------------------------------

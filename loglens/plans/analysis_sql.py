@@ -239,13 +239,11 @@ INCREMENTAL_INGEST_WITH_RESTART_SQL = f"""WITH {EVENTS_CTE}
 SELECT file_path, byte_offset, CAST(log_date AS TIMESTAMP) + to_milliseconds(tod_ms) AS event_time,
   level, message, arrived_at AS file_arrived_at FROM ev WHERE arrived_at IS NOT NULL"""
 
-UPSERT_LATE_LINES_SQL = PARSED_LINES_CTE.replace("FROM log_lines", """FROM (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path, byte_offset ORDER BY received_at, line, host) AS rn
-                   FROM log_lines) WHERE rn = 1)""", 1)
-UPSERT_LATE_LINES_SQL = f"""WITH {UPSERT_LATE_LINES_SQL}
+UPSERT_LATE_LINES_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT file_path, byte_offset, CAST({FILE_DATE_SQL} AS TIMESTAMP) + to_milliseconds(tod_ms) AS event_time,
   level, message, received_at
-FROM parsed WHERE tod_ms IS NOT NULL AND level IS NOT NULL AND message IS NOT NULL"""
+FROM parsed WHERE tod_ms IS NOT NULL AND level IS NOT NULL AND message IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY file_path, byte_offset ORDER BY received_at, line, host) = 1"""
 
 ERROR_COUNTS_BY_LOGGER_SQL = f"""WITH {PARSED_LINES_CTE},
 p AS (SELECT level, instr(t, ' - ') AS sep, regexp_split_to_array(trim(split_part(t, ' - ', 1), ' '), ' +') AS tk

@@ -18,7 +18,6 @@ from loglens.operators import reports
 from loglens.operators.filters import contains_condition, time_range_condition
 from loglens.operators.manifest import date_from_file_name, event_time_col
 from loglens.operators.structure import (
-    REQUIRED_FIELDS,
     bucket_start_col,
     check_interval,
     drop_malformed,
@@ -38,7 +37,7 @@ from loglens.plans.common import (
 from loglens.sources.fs import list_subfolders, path_exists
 from loglens.sources.report_text import write_report_csv
 from loglens.sources.tables import read_log_files, read_log_lines
-from loglens.sources.text import scan_log_lines
+from loglens.sources.text import scan_log_lines, scan_positioned_lines
 
 REPORT_FOLDERS = ("output1", "output2_1", "output2", "output3", "output4")
 
@@ -59,6 +58,9 @@ EVENT_COLUMNS = [
     "host", "file_path", "byte_offset", "log_date", "event_time", "level", "message", "received_at", "service",
 ]
 
+# Text files say nothing about the host and the time of collection.
+TEXT_EVENT_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("host", "received_at")]
+
 
 class MalformedInputError(ValueError):
     """Raised in fail mode when a line lacks a field a report needs."""
@@ -67,22 +69,45 @@ class MalformedInputError(ValueError):
 # All reports ---------------------------------------------------------------------------------
 
 
-def report_summary(logs: DataFrame, needle: str) -> DataFrame:
+def report_summary(logs: DataFrame, needle: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """The one aggregate all five reports derive from.
 
-    One row per (``time_text``, ``level``, ``matches``): ``n`` lines and ``n_chars``, the UTF-16
+    One row per (``keys``, ``time_text``, ``level``, ``matches``): ``n`` lines and ``n_chars``, the UTF-16
     length of the messages of matching lines. ``matches`` says whether the message holds
     ``needle``. The time of day is a function of ``time_text`` and a missing message implies a
     missing ``time_text``, so every report and the check for missing fields can be computed from
     this table, which is far smaller than the lines.
     """
     matches = F.coalesce(contains_condition(needle), F.lit(False))
-    return logs.groupBy("time_text", "level", matches.alias("matches")).agg(
+    return logs.groupBy(*keys, "time_text", "level", matches.alias("matches")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(matches, utf16_length("message"))).cast("long").alias("n_chars"),
     )
 
 
+def reports_from_summary(
+    summary: DataFrame, start_ms: int, end_ms: int, width_ms: int, keys: tuple[str, ...] = ()
+) -> dict[str, tuple[DataFrame, str, str, list[tuple[str, bool]], bool]]:
+    """The five reports, each with its key and value column, its order and whether its size is bounded.
+
+    With ``keys`` (such as a date) there is a report for each of their values.
+    """
+    in_range = time_range_condition(start_ms, end_ms) & F.col("matches")
+    total = lambda rows, *by, n="n": rows.groupBy(*keys, *by).agg(F.sum(n).cast("long").alias(n))
+    levels = summary.where(F.col("level").isNotNull())
+    errors = summary.where(in_range & (F.col("level") == F.lit("ERROR")))
+    buckets = total(errors, bucket_start_col("tod_ms", start_ms, width_ms).alias("bucket_start_ms"))
+    buckets = buckets.withColumn("interval_label", interval_label_col("bucket_start_ms", width_ms))
+    timed = summary.where(F.col("matches") & F.col("time_text").isNotNull())
+    return {
+        "output1": (total(levels.where(in_range), "level"), "level", "n", [("level", True)], True),
+        "output2_1": (buckets, "interval_label", "n", [("interval_label", True)], True),
+        "output2": (reports.one_interval_per_count(buckets, keys), "n", "interval_label", [("n", False)], True),
+        "output3": (total(levels, "level"), "level", "n", [("level", True)], True),
+        "output4": (total(timed, "time_text", n="n_chars"), "time_text", "n_chars", [("time_text", True)], False),
+    }
+
+
 def run_all_reports(
     spark: SparkSession,
     lines: DataFrame | str,
@@ -143,29 +168,7 @@ def run_all_reports(
             join_path(output_dir, "quarantine")
         )
 
-    in_range = time_range_condition(start_ms, end_ms) & F.col("matches")
-    levels = summary.where(F.col("level").isNotNull())
-    output1 = levels.where(in_range).groupBy("level").agg(F.sum("n").cast("long").alias("n"))
-    output3 = levels.groupBy("level").agg(F.sum("n").cast("long").alias("n"))
-    buckets = (
-        summary.where(in_range & (F.col("level") == F.lit("ERROR")))
-        .groupBy(bucket_start_col("tod_ms", start_ms, width_ms).alias("bucket_start_ms"))
-        .agg(F.sum("n").cast("long").alias("n"))
-        .withColumn("interval_label", interval_label_col("bucket_start_ms", width_ms))
-    )
-    output2 = reports.one_interval_per_count(buckets)
-    output4 = (
-        summary.where(F.col("matches") & F.col("time_text").isNotNull())
-        .groupBy("time_text")
-        .agg(F.sum("n_chars").cast("long").alias("n_chars"))
-    )
-    outputs = {
-        "output1": (output1, "level", "n", [("level", True)], True),
-        "output2_1": (buckets, "interval_label", "n", [("interval_label", True)], True),
-        "output2": (output2, "n", "interval_label", [("n", False)], True),
-        "output3": (output3, "level", "n", [("level", True)], True),
-        "output4": (output4, "time_text", "n_chars", [("time_text", True)], False),
-    }
+    outputs = reports_from_summary(summary, start_ms, end_ms, width_ms)
     for name, (df, key, value, order, single) in outputs.items():
         write_report_csv(spark, df, join_path(output_dir, name), key, value, order, single_file=single)
     counts = [
@@ -209,25 +212,40 @@ def ingest_log_events(spark: SparkSession, lines: DataFrame, files: DataFrame, o
     table: each pass reads only the columns it needs, and nothing the size of the input is held
     in executor memory or local disk.
     """
+    return _write_events(spark, lines, files, output_dir, EVENT_COLUMNS)
+
+
+def _write_events(spark: SparkSession, lines: DataFrame, files: DataFrame, output_dir: str, columns: list[str]) -> tuple[str, str]:
     events_dir, quarantine_dir = join_path(output_dir, "events"), join_path(output_dir, "quarantine")
     for d in (events_dir, quarantine_dir):
         if path_exists(spark, d):
             raise FileExistsError(f"output folder already exists: {d}")
     parsed = parse_events(lines)
-    services = files.select("file_path", "service")
-    events = drop_malformed(parsed).join(services, "file_path", "left")
-    (
-        events.select(*EVENT_COLUMNS)
-        .write.mode("errorifexists")
-        .partitionBy("log_date")
-        .parquet(events_dir)
-    )
+    events = drop_malformed(parsed).join(files.select("file_path", "service"), "file_path", "left").select(*columns)
+    # One date's events go to few tasks, and a large date to several, so there are few files for each date.
+    events.hint("rebalance", F.col("log_date")).write.mode("errorifexists").partitionBy("log_date").parquet(events_dir)
     malformed_log_lines(parsed).select("file_path", "byte_offset", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine_dir)
     return events_dir, quarantine_dir
 
 
+def ingest_text_log_files(spark: SparkSession, folder: str, files: DataFrame, output_dir: str) -> tuple[str, str]:
+    """Ingest a folder of plain and gzip text log files, as :func:`ingest_log_events` ingests a table.
+
+    Each file is known by its path below ``folder``, which is how the manifest names it. Every line
+    keeps its file and byte offset, in the event table and in the quarantine. Returns the two folders;
+    :func:`read_text_events` reads the first.
+    """
+    return _write_events(spark, scan_positioned_lines(spark, folder), files, output_dir, TEXT_EVENT_COLUMNS)
+
+
+def read_text_events(spark: SparkSession, events_dir: str) -> DataFrame:
+    """Read an event table written by :func:`ingest_text_log_files`."""
+    schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name in TEXT_EVENT_COLUMNS])
+    return spark.read.schema(schema).parquet(events_dir).select(*TEXT_EVENT_COLUMNS)
+
+
 def read_events(spark: SparkSession, events_dir: str) -> DataFrame:
     """Read an event table written by :func:`ingest_log_events`."""
     return spark.read.schema(EVENT_SCHEMA).parquet(events_dir)
@@ -368,9 +386,12 @@ UPSERT_SCHEMA = T.StructType(
 
 
 def event_rows_by_position(lines: DataFrame) -> DataFrame:
-    """One event per file position: the earliest received copy, parsed, if it is an event."""
-    unique = file_ops.dedupe_resent_lines(lines)
-    return drop_malformed(parse_events(unique), REQUIRED_FIELDS).select("log_date", *UPSERT_COLUMNS)
+    """One event per file position: the earliest received copy that is an event.
+
+    A malformed copy never stands for its position, even if it came first.
+    """
+    events = drop_malformed(structure_log_lines(lines)).select(*lines.columns)
+    return parse_events(file_ops.dedupe_resent_lines(events)).select("log_date", *UPSERT_COLUMNS)
 
 
 def write_event_table(events: DataFrame, table_dir: str) -> None:

@@ -21,3 +21,10 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The full path of a file or folder within its store, without scheme and host."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toUri().getPath()

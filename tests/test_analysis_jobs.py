@@ -8,6 +8,9 @@ import pytest
 from loglens.plans import analysis_jobs as A
 from loglens.plans import analysis_sql as S
 from loglens.plans import batch_runs as B
+from loglens.plans import daily_reports as D
+from loglens.plans import file_jobs as J
+from loglens.plans import file_sql as L
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, tables_dir
 
 CASES = [
@@ -43,6 +46,11 @@ CASES = [
     (B.ingest_log_events_job, S.INGEST_LOG_EVENTS_SQL),
     (B.incremental_ingest_with_restart_job, S.INCREMENTAL_INGEST_WITH_RESTART_SQL),
     (B.upsert_late_lines_job, S.UPSERT_LATE_LINES_SQL),
+    (D.refresh_daily_reports_job, L.DAILY_REPORTS_SQL),
+    (J.merge_service_logs_job, L.MERGE_SERVICE_LOGS_SQL),
+    (J.lines_around_errors_job, L.LINES_AROUND_ERRORS_SQL),
+    (J.exception_report_job, L.EXCEPTION_REPORT_SQL),
+    (J.error_kind_history_job, L.ERROR_KIND_HISTORY_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import files as file_ops
+from loglens.operators import neighbours
 from loglens.operators.ordering import with_global_position
 from loglens.operators.structure import malformed_log_lines, structure_log_lines
 from loglens.plans.batch_runs import MalformedInputError, run_all_reports
@@ -230,7 +231,7 @@ def test_stack_traces_attach_across_byte_chunks(spark):
             rows.append(("h", "/logs/h/app.2026-03-02.0.log", k * 50, text, dt.datetime(2026, 3, 3)))
     df = spark.createDataFrame(rows, "host string, file_path string, byte_offset long, line string, received_at timestamp_ntz")
     got = {r["byte_offset"]: (r["n_continuations"], r["has_cause"])
-           for r in file_ops.group_multiline_errors(df, chunk_bytes=400).collect()}
+           for r in neighbours.group_multiline_errors(df, chunk_bytes=400).collect()}
     assert got == expected
 
 
