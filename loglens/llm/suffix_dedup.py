@@ -13,7 +13,7 @@ level and becomes a level itself; levels of about equal size merge, so there are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -136,47 +136,50 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", keep: Sequence[st
     kept = [c for c in keep if c != text]
     chunks, bits = in_chunks(docs.select(*kept, text), text)
 
-    def read(table: pa.Table) -> list[_Block]:
-        return [_Block(data, bounds, length) for _, _, data, bounds in blocks(large_texts(table[text]))]
+    def read(table: pa.Table) -> Iterator[_Block]:
+        """One block at a time: a block's running sums take eight bytes for each byte of text."""
+        for _, _, data, bounds in blocks(large_texts(table[text])):
+            yield _Block(data, bounds, length)
+
+    def run_keys(table: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """The chunk's distinct anchors and runs."""
+        keys = [(b.anchor_keys(), b.run_keys()) for b in read(table)]
+        return _distinct([a for a, _ in keys]), _distinct([r for _, r in keys])
 
     def ask_runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        parts, chunk = read(table), key[0].as_py()
-        anchors, runs = _distinct([b.anchor_keys() for b in parts]), _distinct([b.run_keys() for b in parts])
+        (anchors, runs), chunk = run_keys(table), key[0].as_py()
         return pa.concat_tables([questions(chunk, bits, _ANCHOR, *anchors), questions(chunk, bits, _RUN, *runs)])
 
-    def examine(parts: list[_Block], answered: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """For each block, suffixes in recurring runs and open ones; and the suffix keys to enter."""
-        anchors, _ = _distinct([b.anchor_keys() for b in parts])
+    def examine(table: pa.Table, answered: pa.Table) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], tuple[np.ndarray, np.ndarray]]:
+        """For each block, suffixes in recurring runs, open ones and the keys of these; and the suffix keys to enter."""
+        (anchors, _), (runs, _) = run_keys(table)
         anchors = anchors[answers_for(answered, _ANCHOR, np.uint8) > 0]
-        runs, _ = _distinct([b.run_keys() for b in parts])
         recurs = answers_for(answered, _RUN, np.uint8)
         firsts, runs = runs[recurs == 2], runs[recurs > 0]
-        sure, unsure, entered = [], [], []
-        for block in parts:
+        found, entered = [], []
+        for block in read(table):
             keys = block.run_keys()
             again = _among(keys, runs)
-            sure.append(block.suffixes(np.flatnonzero(again)))
-            unsure.append(block.suffixes(np.flatnonzero(~again & _among(block.anchor_keys(), anchors))))
+            unsure = block.suffixes(np.flatnonzero(~again & _among(block.anchor_keys(), anchors)))
+            found.append((block.suffixes(np.flatnonzero(again)), unsure, block.hashes(unsure, length)))
             once, at = np.unique(keys, return_index=True)
             entered += 2 * [block.hashes(block.suffixes(at[_among(once, firsts)]), length)]  # known to recur: counts twice
-            entered.append(block.hashes(unsure[-1], length))
-        return sure, unsure, _distinct(entered)
+            entered.append(found[-1][2])
+        return found, _distinct(entered)
 
     def ask_suffixes(key: tuple[pa.Scalar, ...], table: pa.Table, answered: pa.Table) -> pa.Table:
-        return questions(key[0].as_py(), bits, _SUFFIX, *examine(read(table), answered)[2])
+        return questions(key[0].as_py(), bits, _SUFFIX, *examine(table, answered)[1])
 
     def remove(table: pa.Table, answered: pa.Table) -> pa.Table:
-        parts = read(table)
-        sure, unsure, (keys, _) = examine(parts, answered)
+        found, (keys, _) = examine(table, answered)
         keys = keys[answers_for(answered, _SUFFIX, np.uint8) > 0]
         left, sizes, spans = [], [], []
-        for block, known, open_ in zip(parts, sure, unsure):
-            found = open_[_among(block.hashes(open_, length), keys)]
-            inside = covered(np.concatenate([known, found]), length, len(block.data))
-            for a, b in zip(block.bounds.tolist(), block.bounds[1:].tolist()):
+        for (_, _, data, bounds), (known, unsure, hashes) in zip(blocks(large_texts(table[text])), found):
+            inside = covered(np.concatenate([known, unsure[_among(hashes, keys)]]), length, len(data))
+            for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                 gone = inside[a:b]
                 turns = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).tolist()
-                left.append(block.data[a:b][~gone].tobytes() if turns else block.data[a:b].tobytes())
+                left.append(data[a:b][~gone].tobytes() if turns else data[a:b].tobytes())
                 sizes.append(b - a)
                 spans.append([{"start": s, "length": e - s} for s, e in zip(turns[::2], turns[1::2])])
         return pa.Table.from_arrays(

@@ -27,7 +27,8 @@ def letters(rng, n):
 @pytest.fixture
 def other_tables(spark, nothing):
     """Empty tables beside the empty documents."""
-    for name, schema in (("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+    for name, schema in (("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string"),
+                         ("conversations", "conv_id long, turn long, role string, text string")):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{nothing}/{name}.parquet")
     return nothing
 
