@@ -90,7 +90,7 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of all documents under a Katz model; a fifth of them is held out of training."""
     remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
-    scored = katz.score_texts(_table(spark, tables_dir, "documents"), remainder == 1)
+    scored = katz.score_texts(_table(spark, tables_dir, "documents"), remainder == 1, alike=F.col("lang"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.col("unigram_score").alias("base_score"), "score")
 
 

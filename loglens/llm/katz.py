@@ -120,17 +120,18 @@ class _Model:
         self.seen = discounted(self.pair_count, self.factors) / context
 
 
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", keep: Sequence[str] = ("doc_id",), alike: Column | None = None) -> DataFrame:
     """The log10 probability of every text under a model counted from those not held out.
 
     Tokens are lower-cased (A-Z) words and one end for each text. Returns the ``keep`` columns,
     held_out, n_tokens, n_known (tokens that occur in training), train_tokens, unigram_score (from
     single counts plus a half) and score. One row for each input row; a null or empty text is one
-    end token. A null ``held_out`` counts as false.
+    end token. A null ``held_out`` counts as false. Texts with equal values of ``alike`` are handled
+    together, which changes no result but shuffles less.
     """
     kept = [c for c in keep if c != text]
-    columns = docs.select(*kept, text, F.coalesce(held_out, F.lit(False)).alias("_held_out"))
-    chunks, bits = in_chunks(columns, text, CHUNK_BYTES)
+    columns = docs.select(*kept, text, F.coalesce(held_out, F.lit(False)).alias("_held_out"), (F.lit(0) if alike is None else F.xxhash64(alike)).alias("_alike"))
+    chunks, bits = in_chunks(columns, text, CHUNK_BYTES, F.col("_alike"))
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         tokens, chunk = _Tokens(table, text), key[0].as_py()

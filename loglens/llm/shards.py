@@ -14,21 +14,29 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 12 << 20
+KINDS = 64  # groups of texts that are alike, by a hash
 
 ASKED = "chunk long, shard long, kind int, keys binary, extra binary"
 ANSWERED = "chunk long, shard long, kind int, answer binary"
 
 
-def in_chunks(docs: DataFrame, text: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` with a ``_chunk`` number by a hash of the row, and the shard bits that suit its size."""
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = 1 + total // chunk_bytes
+def in_chunks(docs: DataFrame, text: str, chunk_bytes: int = CHUNK_BYTES, alike: Column | None = None) -> tuple[DataFrame, int]:
+    """``docs`` with a ``_chunk`` number by a hash of the row, and the shard bits that suit its size.
+
+    Rows with equal values of ``alike`` (such as the language) share chunks with few others. A chunk
+    then has fewer distinct keys, so there is less to ask.
+    """
+    kind = F.pmod(F.xxhash64(alike), F.lit(KINDS)) if alike is not None else F.lit(0).cast("long")
+    held = {r["kind"]: r["size"] for r in docs.groupBy(kind.alias("kind")).agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("size")).collect()}
+    sizes = [1 + held[k] // chunk_bytes if k in held else 0 for k in range(KINDS)]
+    first = [sum(sizes[:k]) for k in range(KINDS)]
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    return docs.withColumn("_chunk", F.pmod(row, F.lit(chunks))), max(1, int(chunks).bit_length())
+    of_kind = lambda values: F.element_at(F.array(*map(F.lit, values)), kind.cast("int") + 1).cast("long")
+    return docs.withColumn("_chunk", of_kind(first) + F.pmod(row, of_kind(sizes))), max(1, sum(sizes).bit_length())
 
 
 def shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
