@@ -32,7 +32,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``n + 1`` powers of the base and its inverse; sizes are rounded up to be reused."""
-    return _powers(max(1 << 21, 1 << int(n).bit_length()))
+    return _powers(max(BLOCK_BYTES, 1 << max(0, n - 1).bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:

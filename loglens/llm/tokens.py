@@ -16,6 +16,7 @@ from loglens.llm.textblocks import Words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MOST_WORDS = 1_000_000  # cached words of one Python worker; beyond that the cache starts anew
+ENCODED_TOGETHER = 4_000  # new words in one call; the tokenizer's own notes on a call take far more room than its ids
 _BETWEEN = "<|endoftext|>"
 
 
@@ -50,7 +51,9 @@ class WordTokenizer:
     def _learn(self, keys: np.ndarray, places: np.ndarray, words: list[bytes]) -> None:
         """Tokenise new words and enter them at their places in the sorted arrays."""
         odd = [i for i, w in enumerate(words) if b"<|" in w]  # may hold special tokens themselves
-        ids, count = self._encode([b"" if b"<|" in w else w for w in words])
+        plain = [b"" if b"<|" in w else w for w in words]
+        parts = [self._encode(plain[i : i + ENCODED_TOGETHER]) for i in range(0, len(plain), ENCODED_TOGETHER)]
+        ids, count = np.concatenate([ids for ids, _ in parts]), np.concatenate([count for _, count in parts])
         if odd:
             apart = [self.tokenizer.encode(words[i].decode("utf-8"), add_special_tokens=False).ids for i in odd]
             ids = np.insert(ids, np.repeat(np.cumsum(count)[odd], [len(x) for x in apart]), np.concatenate([np.array(x, np.uint32) for x in apart]))
