@@ -146,8 +146,8 @@ def _may_be_similar(one: Column, other: Column, percent: int) -> Column:
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members (key, id) with their group after all links so far, and its size."""
     found = connected_components(links)
-    groups = members.select("id").distinct().join(found.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("group"))
-    groups = groups.join(groups.groupBy("group").agg(F.count("*").alias("size")), "group")
+    groups = members.select("id").distinct().join(found.withColumnRenamed("node", "id").hint("merge"), "id", "left").select("id", F.coalesce("component", "id").alias("group"))
+    groups = groups.join(groups.groupBy("group").agg(F.count("*").alias("size")).hint("merge"), "group")
     return written(groups.select("id", "group", "size"), "groups")
 
 
@@ -177,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # Then with the largest group of each bucket, and last with every group that is still apart.
     for everything in (False, True):
-        placed = members.select("key", "id").join(groups, "id")
+        placed = members.select("key", "id").join(groups.hint("merge"), "id")
         met = placed.groupBy("key", "group").agg(F.first("size").alias("size"), F.count("*").alias("held"))
         apart = met.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("size", "group")).alias("top")).where("n > 1")
         own = placed.join(apart, "key")
