@@ -24,15 +24,8 @@ from loglens.operators.manifest import with_log_date
 from loglens.operators.structure import check_interval
 
 
-def error_rate_anomalies(
-    logs: DataFrame,
-    files: DataFrame,
-    interval_s: int = 600,
-    z: float = 4.0,
-    min_errors: int = 3,
-    prior_lines: float = 10.0,
-) -> DataFrame:
-    """Flagged (host, day, bucket) rows with their counts, baseline and score."""
+def error_rate_anomalies(logs: DataFrame, files: DataFrame, interval_s: int = 600, z: float = 4.0, min_errors: int = 3, prior_lines: float = 10.0) -> DataFrame:
+    """Flagged (host, day, bucket) rows of log lines, whose dates come from the file manifest."""
     width = check_interval(interval_s)
     per_file = (
         logs.where(F.col("tod_ms").isNotNull())
@@ -49,6 +42,23 @@ def error_rate_anomalies(
         .groupBy("host", "log_date", "bucket_ms")
         .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_errors").alias("n_errors"))
     )
+    return flag_buckets(daily, z, min_errors, prior_lines)
+
+
+def event_rate_anomalies(events: DataFrame, interval_s: int = 3600, z: float = 4.0, min_errors: int = 3, prior_lines: float = 10.0) -> DataFrame:
+    """Flagged (host, day, bucket) rows of events (host, logged_at, level). Events without a time do not count."""
+    width = check_interval(interval_s)
+    tod_ms = 1000 * (3600 * F.hour("logged_at") + 60 * F.minute("logged_at") + F.second("logged_at")).cast("long")
+    daily = (
+        events.where(F.col("logged_at").isNotNull())
+        .groupBy("host", F.to_date("logged_at").alias("log_date"), (tod_ms - F.pmod(tod_ms, F.lit(width))).alias("bucket_ms"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("level") == F.lit("ERROR"), 1)).alias("n_errors"))
+    )
+    return flag_buckets(daily, z, min_errors, prior_lines)
+
+
+def flag_buckets(daily: DataFrame, z: float, min_errors: int, prior_lines: float) -> DataFrame:
+    """The rows of (host, log_date, bucket_ms, n_lines, n_errors) far above their baseline, with it and their score."""
     per_bucket = daily.groupBy("host", "bucket_ms").agg(
         F.sum("n_lines").alias("bucket_lines"),
         F.sum("n_errors").alias("bucket_errors"),

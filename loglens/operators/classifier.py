@@ -48,8 +48,8 @@ def train_level_classifier(
     return model, evaluator.evaluate(model.transform(labeled.where(held_out)))
 
 
-def predict_levels(model: PipelineModel, logs: DataFrame) -> DataFrame:
-    """Predicted level and its probability for lines with a missing or non-standard level."""
+def predict_levels(model: PipelineModel, logs: DataFrame, keys: tuple[str, ...] = ("file_path", "byte_offset")) -> DataFrame:
+    """Predicted level and its probability for lines with a missing or non-standard level, named by ``keys``."""
     targets = with_body(logs).where(
         (F.col("level").isNull() | ~F.col("level").isin(*STANDARD_LEVELS)) & F.col("body").isNotNull()
     )
@@ -57,8 +57,7 @@ def predict_levels(model: PipelineModel, logs: DataFrame) -> DataFrame:
     scored = model.transform(targets)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=indexer.labels)
     return to_label.transform(scored).select(
-        "file_path",
-        "byte_offset",
+        *keys,
         "level",
         "predicted_level",
         F.array_max(vector_to_array("probability")).alias("confidence"),

@@ -61,6 +61,23 @@ def with_group_position(ordered: DataFrame, groups: list[str], pos_col: str = "p
     return ordered.join(parts, same).withColumn(pos_col, F.col("_rid") + F.col("_offset")).drop("_part", "_rid", "_p", "_offset", *[f"_g_{g}" for g in groups])
 
 
+def with_group_offset(ordered: DataFrame, groups: list[str], size: str, offset_col: str) -> DataFrame:
+    """Add the sum of ``size`` over all earlier rows of each row's group, null groups included.
+
+    ``ordered`` comes from :func:`in_order`, sorted by ``groups`` first. Sums run within a partition's part
+    of a group; the sums of the parts before it are added, one row for each part.
+    """
+    parts = ordered.groupBy("_part", *groups).agg(F.sum(size).alias("_sum"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in groups], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    same = F.col("_part") == F.col("_p")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    in_part = Window.partitionBy("_part", *groups).orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ordered.withColumn("_within", F.coalesce(F.sum(size).over(in_part), F.lit(0)))
+    return summed.join(parts, same).withColumn(offset_col, F.col("_before") + F.col("_within")).drop("_part", "_rid", "_p", "_before", "_within", *[f"_g_{g}" for g in groups])
+
+
 def sort_report_by_key(report: DataFrame, key: str) -> DataFrame:
     """Number a report's rows by its text key in ascending binary (UTF-8 byte) order.
 

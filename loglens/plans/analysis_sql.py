@@ -171,7 +171,7 @@ SETTINGS_CTE = f"""{PARSED_LINES_CTE},
 st AS (SELECT setting_id, {tod_sql('start_time')} AS s, {tod_sql('end_time')} AS e,
          CAST(interval_s AS BIGINT) * 1000 AS w, lower(pattern) AS p FROM report_settings),
 ok AS (SELECT * FROM st WHERE s IS NOT NULL AND e IS NOT NULL AND p IS NOT NULL),
-hits AS (SELECT ok.setting_id, ok.s, ok.w, parsed.level, parsed.tod_ms FROM parsed JOIN ok
+hits AS (SELECT ok.setting_id, ok.s, ok.w, parsed.level, parsed.tod_ms, parsed.received_at FROM parsed JOIN ok
          ON parsed.tod_ms > ok.s AND parsed.tod_ms < ok.e AND contains(lower(parsed.message), ok.p)
          WHERE parsed.level IS NOT NULL AND parsed.message IS NOT NULL)"""
 

@@ -1,4 +1,4 @@
-"""Jobs that follow log files line by line: merged logs, context of errors, exceptions and kinds of errors.
+"""Jobs that follow log files line by line: merged and redacted logs, context of errors, exceptions, gaps.
 
 Each job takes ``(spark, tables_dir, **parameters)`` and returns one DataFrame.
 """
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import neighbours
+from loglens.operators.addresses import address_aliases, redact_addresses
+from loglens.operators.byte_ranges import missing_byte_ranges
 from loglens.operators.manifest import error_kind_history, with_log_date
 from loglens.operators.ordering import in_order, with_group_position
-from loglens.plans.common import DEFAULT_NEEDLE, new_run_dir, parsed_log_lines
+from loglens.plans.common import DEFAULT_NEEDLE, join_path, new_run_dir, parsed_log_lines
 from loglens.sources.tables import read_log_files, read_log_lines
 
 # The folder name that stands for null in a partitioned table.
@@ -54,3 +56,28 @@ def merge_service_logs(lines: DataFrame, files: DataFrame, text_dir: str) -> Dat
 def merge_service_logs_job(spark: SparkSession, tables_dir: str, text_dir: str | None = None) -> DataFrame:
     """One time-ordered log for each service and day, written as text; returns its numbered lines."""
     return merge_service_logs(read_log_lines(spark, tables_dir), read_log_files(spark, tables_dir), text_dir or new_run_dir(spark, "merged-logs"))
+
+
+def missing_byte_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts of log files that were missing while later parts had arrived, and when they were filled."""
+    return missing_byte_ranges(read_log_lines(spark, tables_dir))
+
+
+def redact_shared_logs(lines: DataFrame, redacted_dir: str, aliases_dir: str) -> DataFrame:
+    """Write the lines with aliases in place of IP addresses, and the list of aliases to another folder.
+
+    Only ``redacted_dir`` is meant to be shared: ``aliases_dir`` tells which address an alias stands for.
+    Returns the redacted lines.
+    """
+    spark = lines.sparkSession
+    aliases = address_aliases(lines)
+    aliases.write.parquet(aliases_dir)
+    redacted = redact_addresses(lines.select("file_path", "byte_offset", "received_at", "line"), spark.read.schema(aliases.schema).parquet(aliases_dir))
+    redacted.write.parquet(redacted_dir)
+    return spark.read.schema(redacted.schema).parquet(redacted_dir)
+
+
+def redact_shared_logs_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All log lines with one alias for each IP address, for sharing outside the company."""
+    folder = output_dir or new_run_dir(spark, "redacted-logs")
+    return redact_shared_logs(read_log_lines(spark, tables_dir), join_path(folder, "lines"), join_path(folder, "aliases"))

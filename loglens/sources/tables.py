@@ -9,6 +9,9 @@ takes that folder, so the same job runs against any copy of the data.
   codec and arrived_at (null while the file is still open).
 * ``interval_count_lines`` -- the lines of saved ``label,count`` report files.
 * ``report_settings`` -- stored parameter sets for the reports.
+* ``service_messages`` -- messages of services that log their levels unreliably: message_id, service,
+  level (may be missing or a filler) and message.
+* ``fleet_events`` -- events already split into fields: event_id, host, logged_at, level and message.
 """
 
 from __future__ import annotations
@@ -59,6 +62,25 @@ REPORT_SETTINGS_SCHEMA = T.StructType(
     ]
 )
 
+SERVICE_MESSAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("service", T.StringType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
+
+FLEET_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one table inside a folder of tables."""
@@ -87,3 +109,13 @@ def read_interval_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def read_report_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored report parameter sets."""
     return _read(spark, tables_dir, "report_settings", REPORT_SETTINGS_SCHEMA)
+
+
+def read_service_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of services with unreliable levels."""
+    return _read(spark, tables_dir, "service_messages", SERVICE_MESSAGES_SCHEMA)
+
+
+def read_fleet_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of the steadily logging fleet."""
+    return _read(spark, tables_dir, "fleet_events", FLEET_EVENTS_SCHEMA)

@@ -7,10 +7,12 @@ import pytest
 
 from loglens.plans import analysis_jobs as A
 from loglens.plans import analysis_sql as S
+from loglens.plans import archives as C
 from loglens.plans import batch_runs as B
 from loglens.plans import daily_reports as D
 from loglens.plans import file_jobs as J
 from loglens.plans import file_sql as L
+from loglens.plans import saved_reports as R
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, tables_dir
 
 CASES = [
@@ -51,6 +53,10 @@ CASES = [
     (J.lines_around_errors_job, L.LINES_AROUND_ERRORS_SQL),
     (J.exception_report_job, L.EXCEPTION_REPORT_SQL),
     (J.error_kind_history_job, L.ERROR_KIND_HISTORY_SQL),
+    (J.missing_byte_ranges_job, L.MISSING_BYTE_RANGES_SQL),
+    (J.redact_shared_logs_job, L.REDACT_SHARED_LOGS_SQL),
+    (C.compact_log_files_job, L.COMPACT_LOG_FILES_SQL),
+    (R.verify_saved_reports_job, L.VERIFY_SAVED_REPORTS_SQL),
 ]
 
 

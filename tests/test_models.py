@@ -9,9 +9,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from loglens.operators import anomalies, classifier, templates
+from loglens.operators import anomalies, classifier, incidents, templates
 from loglens.operators.structure import structure_log_lines
 from loglens.plans import model_jobs
+from loglens.sources.tables import read_service_messages
 from tests.conftest import duck_for, tables_dir
 
 LINES_SCHEMA = "host string, file_path string, byte_offset long, line string, received_at timestamp_ntz"
@@ -80,10 +81,55 @@ def test_classifier_learns_levels_from_words(spark):
     assert got == {i * 100: "ERROR", (i + 1) * 100: "ERROR"}
 
 
-def test_classifier_beats_majority_share_on_real_logs(spark):
-    from loglens.plans.common import parsed_log_lines
+def test_levels_of_service_messages_are_learned(spark):
+    """On held-out messages; a few of the given levels are wrong."""
+    messages = read_service_messages(spark, tables_dir("sf0.01"))
+    _, accuracy = classifier.train_level_classifier(messages)
+    counts = {r[0]: r[1] for r in messages.where(F.col("level").isin(*classifier.STANDARD_LEVELS)).groupBy("level").count().collect()}
+    assert accuracy > max(0.8, max(counts.values()) / sum(counts.values()))
+    found = model_jobs.level_from_message_classifier_job(spark, tables_dir("odd")).collect()
+    assert found and all(r["level"] not in classifier.STANDARD_LEVELS and r["predicted_level"] in classifier.STANDARD_LEVELS for r in found)
 
-    logs = parsed_log_lines(spark, tables_dir("sf0.01"))
-    _, accuracy = classifier.train_level_classifier(logs)
-    counts = {r[0]: r[1] for r in logs.where(F.col("level").isin(*classifier.STANDARD_LEVELS)).groupBy("level").count().collect()}
-    assert accuracy > max(counts.values()) / sum(counts.values())
+
+def test_a_slot_holds_several_values(spark):
+    """Most lines ending in ``y`` merge with each other, which leaves ``a x`` nothing to merge with."""
+    bodies = ["a x"] + ["a y"] * 5 + ["b y"] * 10
+    rows = [_row(i, f"10:00:00.{i:03d} [t-1] INFO  a.B$ - {b}") for i, b in enumerate(bodies)]
+    got = {r["template"]: r["n_lines"] for r in templates.message_templates(_lines(spark, rows)).collect()}
+    assert got == {"a x": 1, "<*> y": 15}
+
+
+EVENTS_SCHEMA = "event_id long, host string, logged_at timestamp_ntz, level string, message string"
+
+
+def made_up_events():
+    """Twelve days of two hosts with one error an hour; host h1 has a storm over midnight and one a day later."""
+    storms = {dt.datetime(2026, 3, 5, 23): "link to {} lost", dt.datetime(2026, 3, 6, 0): "link to {} lost", dt.datetime(2026, 3, 7, 9): None}
+    rows = []
+    for host in ("h1", "h2"):
+        for hour in range(12 * 24):
+            start = dt.datetime(2026, 3, 1) + dt.timedelta(hours=hour)
+            storm = host == "h1" and start in storms
+            for k in range(20):
+                error = k < (15 if storm else 1)
+                text = storms[start] if storm and error and k else "disk slow" if error else "all is well"
+                rows.append((len(rows), host, start + dt.timedelta(minutes=3 * k), "ERROR" if error else "INFO", text and text.format(("york", "kent", "bath")[k % 3])))
+    return [*rows, (-1, "h1", None, "ERROR", "no time"), (-2, "h1", dt.datetime(2026, 3, 5, 23), "error", "lower case"), (-3, "h2", dt.datetime(2026, 3, 5, 23), None, None)]
+
+
+def test_incidents_join_hours_and_name_their_template(spark):
+    found = incidents.incident_report(spark.createDataFrame(made_up_events(), EVENTS_SCHEMA))
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == [
+        ("h1", dt.datetime(2026, 3, 5, 23), dt.datetime(2026, 3, 6, 1), 30, "link to <*> lost", 28),
+        ("h1", dt.datetime(2026, 3, 7, 9), dt.datetime(2026, 3, 7, 10), 15, "disk slow", 1),
+    ]
+    assert incidents.incident_report(spark.createDataFrame([], EVENTS_SCHEMA)).collect() == []
+
+
+def test_incidents_hold_the_errors_of_flagged_hours(spark):
+    hours = model_jobs.error_rate_anomalies_job(spark, tables_dir("odd")).collect()
+    found = model_jobs.incident_report_job(spark, tables_dir("odd")).collect()
+    assert 0 < len(found) <= len(hours) < 40
+    assert sum(r["n_errors"] for r in found) == sum(r["n_errors"] for r in hours)
+    assert all(0 < r["n_top"] <= r["n_errors"] for r in found)
