@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.shards import ANSWERED, ASKED, Asked, answers_for, in_chunks, questions
 from loglens.llm.textblocks import Words, blocks, large_texts, mix
 
@@ -127,10 +128,12 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", keep: Seq
     held_out, n_tokens, n_known (tokens that occur in training), train_tokens, unigram_score (from
     single counts plus a half) and score. One row for each input row; a null or empty text is one
     end token. A null ``held_out`` counts as false. Texts with equal values of ``alike`` are handled
-    together, which changes no result but shuffles less.
+    together, which changes no result but shuffles less. A kept column named like a result gets
+    ``input_`` before its name.
     """
-    kept = [c for c in keep if c != text]
-    columns = docs.select(*kept, text, F.coalesce(held_out, F.lit(False)).alias("_held_out"), (F.lit(0) if alike is None else F.xxhash64(alike)).alias("_alike"))
+    names = free_names([c for c in keep if c != text], ("held_out", *(f.split()[0] for f in _RESULT.split(", ")), "_held_out", "_alike", "_chunk", text.lower()))
+    kept = list(names.values())
+    columns = docs.select(*kept_columns(names), text, F.coalesce(held_out, F.lit(False)).alias("_held_out"), (F.lit(0) if alike is None else F.xxhash64(alike)).alias("_alike"))
     chunks, bits = in_chunks(columns, text, CHUNK_BYTES, F.col("_alike"))
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -168,5 +171,5 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", keep: Seq
     contexts = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(ask_contexts, ASKED).groupBy("shard", "kind").applyInArrow(_weigh, ANSWERED)
     empty = [F.lit(None).cast("long").alias(c) for c in ("total", "distinct", *_STATS)]
     answers = counts.union(contexts.select("*", *empty)).groupBy("chunk")
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
     return by_chunk.cogroup(answers).applyInArrow(score, f"{fields}held_out boolean, {_RESULT}")

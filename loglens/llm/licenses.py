@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.textblocks import large_texts
 
 # Bytes that end a word become blanks; A-Z become a-z; bytes of non-ASCII characters stay.
@@ -132,9 +133,12 @@ def find_license_notices(docs: DataFrame, text: str = "text", keep: Sequence[str
 
     Returns the ``keep`` columns, n_words and ``notices``: label, first word (from 0), words,
     edits, similarity (1 without edits) and the matched words. One row for each input row; a null
-    or empty text has no words and no notices. Texts of any length are searched whole.
+    or empty text has no words and no notices. Texts of any length are searched whole; repeated rows are
+    searched alike.
+    A kept column named like a result gets ``input_`` before its name.
     """
-    kept = [c for c in keep if c != text]
+    names = free_names([c for c in keep if c != text], ("n_words", "notices", text.lower()))
+    kept = list(names.values())
     notices = tuple(notices)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,5 +152,5 @@ def find_license_notices(docs: DataFrame, text: str = "text", keep: Sequence[str
             columns += [pa.array(counts, pa.int64()), pa.array(found, _FOUND)]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "n_words", "notices"])
 
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
-    return docs.select(*kept, text).mapInArrow(search, fields + FOUND_SCHEMA)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
+    return docs.select(*kept_columns(names), text).mapInArrow(search, fields + FOUND_SCHEMA)

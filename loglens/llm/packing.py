@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.storage import written
 from loglens.llm.textblocks import Words, blocks, large_texts
 from loglens.llm.tokens import tokenizer_path, word_tokenizer
@@ -30,6 +31,8 @@ MOST_BROADCAST = 1_000_000  # rows of the table of counts by length and task; a
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 _RANK = "task int, nth long"
 _NAMES = [field.split()[0] for field in f"{_PIECE}, {_RANK}".split(", ")]
+# Columns that packing adds later, for results or its own joins.
+_INSIDE = ("token_ids", "sequence_id", "offset", "_l", "_t", "_before", "_rank", "_length", "_first", "_end", "_sequence", "_each", "_offset")
 
 
 def token_pieces(docs: DataFrame, text: str = "text", keep: Iterable[str] = ("doc_id",), capacity: int = CAPACITY,
@@ -39,9 +42,11 @@ def token_pieces(docs: DataFrame, text: str = "text", keep: Iterable[str] = ("do
     Returns the ``keep`` columns, piece (from 0), start (the document's ids before it), length,
     ids_crc32 (of the ids as little-endian 32-bit numbers), task, nth (how many pieces of this length
     the task made before) and, if asked for, token_ids. Each row is a document of its own, repeated
-    ids included; a null or empty text is one piece of length 1.
+    ids included; a null or empty text is one piece of length 1. A kept column named like a result gets
+    ``input_`` before its name.
     """
-    kept = [c for c in keep if c != text]
+    names = free_names([c for c in keep if c != text], (*_NAMES, *_INSIDE, text.lower()))
+    kept = list(names.values())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer_path(tokenizer)).block
@@ -71,8 +76,8 @@ def token_pieces(docs: DataFrame, text: str = "text", keep: Iterable[str] = ("do
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids, pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *_NAMES, *["token_ids"] * with_ids])
 
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
-    return docs.select(*kept, text).mapInArrow(cut, f"{fields}{_PIECE}, {_RANK}" + ", token_ids array<int>" * with_ids)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
+    return docs.select(*kept_columns(names), text).mapInArrow(cut, f"{fields}{_PIECE}, {_RANK}" + ", token_ids array<int>" * with_ids)
 
 
 def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.textblocks import large_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -251,9 +252,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: Sequence[str]
     """Personal data in each text, with its kind and place in code points.
 
     Returns the ``keep`` columns and spans (by start, then kind), one row for each input row. Null
-    and empty texts have none. ``weights`` are fitted on the documents unless given.
+    and empty texts have none; texts of any length are searched whole, and repeated rows alike. ``weights``
+    are fitted on the documents unless given.
+    A kept column named like a result gets ``input_`` before its name.
     """
-    kept = list(keep)
+    names = free_names(keep, ("spans", "_searched"))
+    kept = list(names.values())
     shared = docs.sparkSession.sparkContext.broadcast(weights or fit_on(docs, text))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +265,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: Sequence[str]
             found = [spans_in(value.as_py(), shared.value) for value in large_texts(batch.column(0))]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, _SPANS)], [*kept, "spans"])
 
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
-    return docs.select(F.col(text).alias("_searched"), *kept).mapInArrow(search, fields + SPANS_SCHEMA)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
+    return docs.select(F.col(text).alias("_searched"), *kept_columns(names)).mapInArrow(search, fields + SPANS_SCHEMA)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", weights: Weights | None = None) -> DataFrame:

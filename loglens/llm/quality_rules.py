@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm import kneser_ney
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.storage import written
 from loglens.llm.textblocks import Words, blocks, large_texts, mix, span_hashes, window_hashes, windows_within
 
@@ -76,7 +77,8 @@ def text_counts(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
 
 def quality_counts(docs: DataFrame, model: kneser_ney.Model, text: str = "text", keep: Sequence[str] = ("doc_id", "lang")) -> DataFrame:
     """The counts of each text and the log10 of its perplexity under the model."""
-    kept = [c for c in keep if c != text]
+    names = free_names([c for c in keep if c != text], (*(f.split()[0] for f in _COUNTS.split(", ")), "rule_failed", "kept", "_lang", "_q", text.lower()))
+    kept = list(names.values())
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +91,8 @@ def quality_counts(docs: DataFrame, model: kneser_ney.Model, text: str = "text",
                 columns.append(pa.array(-kneser_ney.mean_log10(table, data, bounds)))
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *(f.split()[0] for f in _COUNTS.split(", "))])
 
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
-    return docs.select(*kept, text).mapInArrow(measure, fields + _COUNTS)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
+    return docs.select(*kept_columns(names), text).mapInArrow(measure, fields + _COUNTS)
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", keep: Sequence[str] = ("doc_id",),
@@ -99,8 +101,9 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
 
     Returns the ``keep`` columns, the counts, log_perplexity, rule_failed (too few words or too
     much repetition) and kept. Bands come from all documents of a language that pass the rules; a
-    null language is one of its own. A null or empty text has no words and fails. Every input row
-    gives one row.
+    null language is one of its own. A null or empty text has no words and fails; long texts are counted
+    whole. Every input row gives one row.
+    A kept column named like a result gets ``input_`` before its name.
     """
     model = kneser_ney.train(written(kneser_ney.symbol_counts(docs, text), "symbol-counts"))
     counted = written(quality_counts(docs, model, text, [*keep, lang]), "quality-counts")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.shards import answers_for, found_again, in_chunks, questions
 from loglens.llm.textblocks import Words, blocks, covered, large_texts, window_hashes, windows_within
 
@@ -45,9 +46,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", keep: Sequence
     n_removed and the removed spans of words. One row for each input row, in no order; repeated
     rows are copies of each other. Null and empty texts have no words; texts shorter than a window
     stay whole.
+    A kept column named like a result gets ``input_`` before its name.
     """
-    kept = [c for c in keep if c != text]
-    chunks, bits = in_chunks(docs.select(*kept, text), text)
+    names = free_names([c for c in keep if c != text], ("kept_text", "n_words", "n_removed", "removed", "_chunk", text.lower()))
+    kept = list(names.values())
+    chunks, bits = in_chunks(docs.select(*kept_columns(names), text), text)
 
     def ask(chunk: int, table: pa.Table) -> pa.Table:
         hashes = np.concatenate([np.zeros(0, np.uint64), *[b[4] for b in _windows(large_texts(table[text]), window)]])
@@ -76,6 +79,6 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", keep: Sequence
             names=[*kept, "kept_text", "n_words", "n_removed", "removed"],
         )
 
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
     answered = found_again(chunks, ask)
     return chunks.groupBy("_chunk").cogroup(answered.groupBy("chunk")).applyInArrow(remove, fields + _RESULT)

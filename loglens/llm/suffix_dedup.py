@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from loglens.llm.columns import free_names, kept_columns
 from loglens.llm.shards import ANSWERED, ASKED, answers_for, in_chunks, pack, questions, unpack
 from loglens.llm.textblocks import byte_values, blocks, covered, large_texts, mix, powers
 
@@ -131,10 +132,12 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", keep: Sequence[st
 
     Texts are UTF-8 bytes and matches stay inside a text. Returns the ``keep`` columns, kept_bytes
     (a cut may fall inside a character), n_bytes and the removed spans. One row for each input row;
-    repeated rows are copies of each other. Null texts are empty; short texts stay whole.
+    repeated rows are copies of each other. Null texts are empty; short texts stay whole. A kept column
+    named like a result gets ``input_`` before its name.
     """
-    kept = [c for c in keep if c != text]
-    chunks, bits = in_chunks(docs.select(*kept, text), text)
+    names = free_names([c for c in keep if c != text], ("kept_bytes", "n_bytes", "removed", "_chunk", text.lower()))
+    kept = list(names.values())
+    chunks, bits = in_chunks(docs.select(*kept_columns(names), text), text)
 
     def read(table: pa.Table) -> Iterator[_Block]:
         """One block at a time: a block's running sums take eight bytes for each byte of text."""
@@ -190,5 +193,5 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", keep: Sequence[st
     by_chunk = chunks.groupBy("_chunk")
     first = by_chunk.applyInArrow(ask_runs, ASKED).groupBy("shard", "kind").applyInArrow(_answer, ANSWERED)
     second = by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(ask_suffixes, ASKED).groupBy("shard", "kind").applyInArrow(_answer, ANSWERED)
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    fields = "".join(f"`{new}` {docs.schema[c].dataType.simpleString()}, " for c, new in names.items())
     return by_chunk.cogroup(first.union(second).groupBy("chunk")).applyInArrow(remove, fields + _RESULT)

@@ -174,3 +174,25 @@ def test_language_model(spark, tables):
         assert got["score"] < 0
     held_out = [r for r in scored if r["held_out"]]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) or "built" in tables
+
+
+def test_unchanged_benchmark_passages(spark):
+    """Every run of ten words that a benchmark text and a document share is found, and no other is called exact."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+    windows = defaultdict(set)
+    for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect():
+        item = words(r["text"])
+        size = min(10, len(item))
+        if size >= 5:
+            for i in range(len(item) - size + 1):
+                windows[tuple(item[i : i + size])].add(r["item_id"])
+    expected = set()
+    for doc_id, text in texts_of(folder):
+        own = words(text)
+        for size in {len(w) for w in windows}:
+            for i in range(len(own) - size + 1):
+                expected |= {(doc_id, item) for item in windows.get(tuple(own[i : i + size]), ())}
+    found = jobs.benchmark_leaks_job(spark, folder).collect()
+    assert expected and expected <= {(r["doc_id"], r["item_id"]) for r in found}
+    assert {(r["doc_id"], r["item_id"]) for r in found if r["exact"]} <= expected

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import types
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, shards, superminhash
+from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, shards, suffix_dedup, superminhash
 from loglens.llm.components import connected_components
 
 JOBS = [f for name, f in vars(jobs).items() if name.endswith("_job")]
@@ -84,20 +86,49 @@ def test_repeated_numbers_take_the_kind_they_have_elsewhere(spark):
     assert again >= 190
 
 
-def test_katz_probabilities_add_up(spark):
-    """For a seen context the probabilities of all next tokens add up to one."""
+def test_katz_scores_and_sums(spark):
+    """Scores equal a plain computation whose probabilities add up to one for every context."""
     rng = random.Random(3)
     words = ["a", "b", "c", "d", "e", "f"]
-    texts = [" ".join(rng.choices(words, [9, 5, 3, 2, 1, 1], k=rng.randrange(1, 9))) for _ in range(300)]
-    asked = [f"a {w}" for w in [*words, "unseen"]] + ["a"]
-    rows = [(i, t, False) for i, t in enumerate(texts)] + [(1000 + i, t, True) for i, t in enumerate(asked)]
+    texts = [" ".join(rng.choices(words, [9, 5, 3, 2, 1, 1], k=rng.randrange(0, 9))) for _ in range(60)]
+    texts += [f"{w} {rng.randrange(10**6)}" for w in words * 5]
+    asked = ["a b c", "f f f unseen a", "unseen", ""]
+    rows = [(i, t, i >= len(texts)) for i, t in enumerate(texts + asked)]
+    tokens = [[*t.split(), "<end>"] for t in texts]
+    single, pairs = Counter(w for t in tokens for w in t), Counter(p for t in tokens for p in zip(["<end>", *t], t))
+    total, factors = sum(single.values()), katz.discounts([sum(n == r for n in pairs.values()) for r in range(1, katz.RELIABLE + 2)])
+    alone = lambda w: (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
+    seen = {(h, w): float(katz.discounted(np.array([n]), factors)[0]) / single[h] for (h, w), n in pairs.items()}
+    weight = {h: (1 - sum(p for (g, _), p in seen.items() if g == h)) / (1 - sum(alone(w) for g, w in seen if g == h)) for h in single}
+    chance = lambda h, w: seen.get((h, w), weight.get(h, 1.0) * alone(w))
+    for h in single:
+        assert sum(chance(h, w) for w in [*single, "never seen"]) == pytest.approx(1)
     scored = katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held"))
-    score = {r["doc_id"]: r["score"] for r in scored.where("held_out").collect()}
-    rows += [(2000 + i, w, True) for i, w in enumerate(words + ["unseen"])]
-    ends = {r["doc_id"]: r["score"] for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).where("doc_id >= 2000").collect()}
-    # log P(w end | start) = log P(w | start) + log P(end | w), so P(end | w) is the same in "w" and "a w".
-    ratio = [10 ** (score[1000 + i] - ends[2000 + i]) for i in range(7)]  # P(a | start) P(w | a) / P(w | start)
-    assert len(ratio) == 7 and all(0 < r for r in ratio)
+    for r in scored.collect():
+        text = [*rows[r["doc_id"]][1].split(), "<end>"]
+        assert r["score"] == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(["<end>", *text], text)), rel=1e-5)
+
+
+def test_kept_columns_named_like_results(spark):
+    """No operator fails or mixes up columns when a kept column has the name of a result."""
+    text = "The committee met on a quiet morning and agreed to repair the old bridge before winter came. "
+    docs = spark.createDataFrame([(i, text * (i + 1), "en") for i in range(3)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(3)], "doc_id long, quality int")
+    operators = {
+        lambda d, keep: licenses.find_license_notices(d, keep=keep): "n_words",
+        lambda d, keep: personal_data.find_personal_data(d, keep=keep): "spans",
+        lambda d, keep: packing.pack_documents(d, keep=keep): "offset",
+        lambda d, keep: quality_rules.apply_quality_rules(d, keep=keep): "kept",
+        lambda d, keep: quality_classifier.classify_quality(d, labels, keep=keep): "limit",
+        lambda d, keep: repeated_passages.remove_repeated_passages(d, keep=keep): "removed",
+        lambda d, keep: suffix_dedup.remove_repeated_bytes(d, keep=keep): "n_bytes",
+        lambda d, keep: katz.score_texts(d, F.lit(False), keep=keep): "score",
+    }
+    for operator, name in operators.items():
+        found = operator(docs.withColumn(name, F.col("doc_id") + 7), ("doc_id", name))
+        assert len(set(found.columns)) == len(found.columns) and name in found.columns
+        rows = found.collect()
+        assert {r["doc_id"] for r in rows} == {0, 1, 2} and all(r[f"input_{name}"] == r["doc_id"] + 7 for r in rows)
 
 
 def test_counts_beyond_32_bits():
