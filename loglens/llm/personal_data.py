@@ -25,6 +25,7 @@ from loglens.llm.textblocks import large_texts
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 2_000  # documents with candidates that the weights are fitted on
+MOST_CANDIDATES = 100  # in a document that is fitted on; of longer lists the links alone would outweigh all others
 NEAR = 60  # characters between neighbours that are linked
 ROUNDS = 8  # of message passing: enough to cross the short chains between repeats
 LEAST_PROBABILITY = 0.6
@@ -228,7 +229,12 @@ def spans_in(text: str, weights: Weights) -> list[dict]:
 
 
 def fit_on(docs: DataFrame, text: str = "text", most: int = TRAINING_DOCUMENTS) -> Weights:
-    """Fit the weights on at most ``most`` documents that hold candidates, chosen by a hash of the text."""
+    """Fit the weights on at most ``most`` documents that hold candidates, chosen by a hash of the text.
+
+    Documents with over ``MOST_CANDIDATES`` are searched like all others, but not fitted on. The count of
+    documents that may hold candidates sets a limit for the hash, and copies of a text count once, so
+    that the tasks together hand over a few times ``most`` rows, however many tasks there are.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,12 +242,14 @@ def fit_on(docs: DataFrame, text: str = "text", most: int = TRAINING_DOCUMENTS)
             for value, order in zip(large_texts(batch.column(0)), batch.column(1)):
                 value = value.as_py()
                 c = candidates(value, pattern_spans(value))
-                if 0 < len(c.spans) <= 100:
+                if 0 < len(c.spans) <= MOST_CANDIDATES:
                     rows.append({"order": order.as_py(), "form": c.features.ravel().tolist(), "known": c.known.tolist(),
                                  "near": [i for i, _ in c.near], "alike": [i for link in c.alike for i in link]})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("order", pa.int64()), ("form", pa.list_(pa.float64())), *((n, pa.list_(pa.int64())) for n in ("known", "near", "alike"))]))
 
-    rows = docs.where(F.col(text).rlike("[0-9@]")).select(text, F.xxhash64(text).alias("order")).mapInArrow(
+    likely = docs.where(F.col(text).rlike("[0-9@]")).select(text, F.xxhash64(text).alias("order"))
+    share = min(1.0, 4 * most / max(1, likely.count()))
+    rows = likely.where(F.col("order") <= int(-(2**63) + share * (2**64 - 2**12))).dropDuplicates(["order"]).mapInArrow(
         sample, "order long, form array<double>, known array<long>, near array<long>, alike array<long>")
     chosen = rows.orderBy("order").limit(most).collect()
     return fit([(np.array(r["form"]).reshape(-1, N_FEATURES), np.array(r["known"]), [(i, i + 1) for i in r["near"]],
