@@ -99,6 +99,12 @@ def test_a_slot_holds_several_values(spark):
     assert got == {"a x": 1, "<*> y": 15}
 
 
+def test_capitals_make_no_slot(spark):
+    rows = [_row(i, f"10:00:00.{i:03d} [t-1] INFO  a.B$ - {b} {i} died") for i, b in enumerate(["worker", "worker", "Worker"])]
+    got = {r["template"]: r["n_lines"] for r in templates.message_templates(_lines(spark, rows)).collect()}
+    assert got == {"worker <*> died": 2, "Worker <*> died": 1}
+
+
 EVENTS_SCHEMA = "event_id long, host string, logged_at timestamp_ntz, level string, message string"
 
 
