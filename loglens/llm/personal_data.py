@@ -25,7 +25,7 @@ from loglens.llm.textblocks import large_texts
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 2_000  # documents with candidates that the weights are fitted on
-MOST_CANDIDATES = 100  # in a document that is fitted on; of longer lists the links alone would outweigh all others
+MOST_CANDIDATES = 100  # in a document that is fitted on, which bounds the size of what is handed over
 NEAR = 60  # characters between neighbours that are linked
 ROUNDS = 8  # of message passing: enough to cross the short chains between repeats
 LEAST_PROBABILITY = 0.6
