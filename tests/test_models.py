@@ -99,6 +99,14 @@ def test_a_slot_holds_several_values(spark):
     assert got == {"a x": 1, "<*> y": 15}
 
 
+def test_kinds_with_two_words_of_their_own_stay_out_of_merging(spark):
+    """Made-up messages: only those that may still fall together with another are compared in rounds."""
+    bodies = ["user alice came in", "user bob came in", "user bob went out", "zq xw came in", "zq vv kk in"]
+    kinds = spark.createDataFrame([(b.split(" "), 1) for b in bodies], "kind array<string>, n_lines long")
+    settled = templates.settled_kinds(kinds).join(kinds.withColumn("_id", F.xxhash64("kind")), "_id")
+    assert sorted(" ".join(r["kind"]) for r in settled.collect()) == ["user bob went out", "zq vv kk in"]
+
+
 def test_capitals_make_no_slot(spark):
     rows = [_row(i, f"10:00:00.{i:03d} [t-1] INFO  a.B$ - {b} {i} died") for i, b in enumerate(["worker", "worker", "Worker"])]
     got = {r["template"]: r["n_lines"] for r in templates.message_templates(_lines(spark, rows)).collect()}
