@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.sources.text import bytes_before
+
 
 def in_order(df: DataFrame, order: list) -> DataFrame:
     """The rows sorted by ``order`` and checkpointed, so that several passes see the same partitions.
@@ -64,8 +66,9 @@ def with_group_position(ordered: DataFrame, groups: list[str], pos_col: str = "p
 def with_group_offset(ordered: DataFrame, groups: list[str], size: str, offset_col: str) -> DataFrame:
     """Add the sum of ``size`` over all earlier rows of each row's group, null groups included.
 
-    ``ordered`` comes from :func:`in_order`, sorted by ``groups`` first. Sums run within a partition's part
-    of a group; the sums of the parts before it are added, one row for each part.
+    ``ordered`` comes from :func:`in_order`, sorted by ``groups`` first. Each partition adds up its rows as
+    they pass, so they are not shuffled again; the sums of a group's earlier parts are added from a
+    broadcast table with one row for each part.
     """
     parts = ordered.groupBy("_part", *groups).agg(F.sum(size).alias("_sum"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,9 +76,9 @@ def with_group_offset(ordered: DataFrame, groups: list[str], size: str, offset_c
     same = F.col("_part") == F.col("_p")
     for g in groups:
         same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    in_part = Window.partitionBy("_part", *groups).orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
-    summed = ordered.withColumn("_within", F.coalesce(F.sum(size).over(in_part), F.lit(0)))
-    return summed.join(parts, same).withColumn(offset_col, F.col("_before") + F.col("_within")).drop("_part", "_rid", "_p", "_before", "_within", *[f"_g_{g}" for g in groups])
+    group = F.xxhash64(*[c for g in groups for c in (F.col(g), F.col(g).isNull())])
+    summed = ordered.withColumn("_within", bytes_before(group, F.col("_part").cast("long"), F.coalesce(F.col(size).cast("long"), F.lit(0))))
+    return summed.join(F.broadcast(parts), same).withColumn(offset_col, F.col("_before") + F.col("_within")).drop("_part", "_rid", "_p", "_before", "_within", *[f"_g_{g}" for g in groups])
 
 
 def sort_report_by_key(report: DataFrame, key: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _read_archives(spark: SparkSession, archives_dir: str) -> DataFrame:
     earlier = Window.partitionBy(folder).orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("file_path", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     value = lambda c: F.url_decode(F.replace(F.regexp_extract("file_path", f"/{c}=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
-    return lines.join(parts, "file_path").select(*[value(c).alias(c) for c in ARCHIVE], (F.col("_before") + F.col("byte_offset")).alias("_start"), "line")
+    return lines.join(F.broadcast(parts), "file_path").select(*[value(c).alias(c) for c in ARCHIVE], (F.col("_before") + F.col("byte_offset")).alias("_start"), "line")
 
 
 def compact_log_files(lines: DataFrame, files: DataFrame, archives_dir: str, index_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def compact_log_files(lines: DataFrame, files: DataFrame, archives_dir: str, ind
     if ordered.take(1):
         names = {c: F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE)) for c in ARCHIVE}
         meant, found = _digests(placed.withColumns(names)), _digests(_read_archives(spark, archives_dir))
-        both = [*ARCHIVE, "_block", "_n", "_digest"]
-        wrong = meant.join(found, both, "left_anti").take(1) or found.join(meant, both, "left_anti").take(1)
+        # Each side has one row for a block, so equal blocks come in pairs.
+        wrong = meant.union(found).groupBy(*ARCHIVE, "_block", "_n", "_digest").count().where("count = 1").take(1)
         if wrong:
             raise RuntimeError(f"the archive of {wrong[0]['service']} on {wrong[0]['log_date']} differs from its log files")
     index = placed.groupBy(*ARCHIVE, "file_path").agg(

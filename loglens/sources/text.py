@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,15 @@ def _bytes_before(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) ->
         yield pd.Series(before)
 
 
+def bytes_before(group: Column, piece: Column, size: Column) -> Column:
+    """The sum of ``size`` over the earlier rows of each row's piece, for numbered pieces whose rows are read in order.
+
+    The rows of a piece must follow each other in one partition, as those of a file piece or of sorted rows do.
+    """
+    # Not deterministic in Spark's sense: filters must not move below it, as it needs every line.
+    return F.pandas_udf(_bytes_before, T.LongType()).asNondeterministic()(group, piece, size)
+
+
 def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every text line below a folder with its place: ``file_path``, ``byte_offset`` and ``line``.
 
@@ -79,9 +88,7 @@ def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     pieces = raw.select(path.alias("_path"), start.alias("_start"), size.alias("_size")).groupBy("_path", "_start").agg(F.sum("_size").alias("_size"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     later = pieces.withColumn("_before", F.sum("_size").over(earlier)).where(F.col("_before").isNotNull()).drop("_size")
-    # Not deterministic in Spark's sense: filters must not move below it, as it needs every line.
-    passed = F.pandas_udf(_bytes_before, T.LongType()).asNondeterministic()
-    lines = raw.select(path.alias("_path"), start.alias("_start"), F.col("value").alias("line"), passed(F.xxhash64(path), start, size).alias("_in_piece"))
+    lines = raw.select(path.alias("_path"), start.alias("_start"), F.col("value").alias("line"), bytes_before(F.xxhash64(path), start, size).alias("_in_piece"))
     plain = F.url_decode(F.replace(F.regexp_replace("_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     return lines.join(F.broadcast(later), ["_path", "_start"], "left").select(
         F.substr(plain, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 1)).alias("file_path"),

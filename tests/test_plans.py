@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from loglens.operators.ordering import in_order, with_group_offset
 from loglens.plans import analysis_jobs as A
 from loglens.plans import report_jobs as R
 from loglens.plans import sketch_jobs as K
@@ -66,3 +67,12 @@ def test_manifest_join_is_planned_as_broadcast_when_small(spark):
 def test_dates_and_services_come_from_one_manifest_join(spark, job):
     tree = plan_text(job(spark, tables_dir("sf0.001"))).split("\n\n")[0]
     assert tree.count("Join") == 1 and tree.count("Scan parquet") == 2
+
+
+def test_sums_within_groups_do_not_shuffle_the_rows_again(spark):
+    rows = [((None, "a", "b")[i % 3], i, i % 7) for i in range(500)]
+    ordered = in_order(spark.createDataFrame(rows, "g string, at int, size int"), ["g", "at"])
+    placed = with_group_offset(ordered, ["g"], "size", "before")
+    assert "SortMergeJoin" not in plan_text(placed)
+    expected = {(g, at, size): sum(s for h, a, s in rows if h == g and a < at) for g, at, size in rows}
+    assert {(r["g"], r["at"], r["size"]): r["before"] for r in placed.collect()} == expected
