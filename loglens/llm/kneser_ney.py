@@ -3,20 +3,23 @@
 Text is read as bytes reduced to 64 symbols: single letters, one symbol each for capitals, digits
 and groups of punctuation, and the bytes of non-ASCII letters. A run of four symbols is a 24-bit
 code, so a model has at most 2**24 entries however much text it is counted from. That bound is
-what allows it to be collected and sent to every task. Counting and the joins of n-gram, context
-and lower-order counts run in Spark; a model is stored as sorted arrays of codes.
+what allows it to be collected and sent to every task. Counting and the sums of each context run
+in Spark; a model is stored as sorted arrays of codes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.llm.storage import written
 from loglens.llm.textblocks import blocks, large_texts
 
 ORDER = 4
@@ -82,21 +85,23 @@ def symbol_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Model:
-    """For each order from 1: sorted codes with their probabilities, sorted contexts with their weights."""
+    """For each order from 1: sorted codes with their shares of probability, sorted contexts with their weights."""
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     def log10(self) -> np.ndarray:
         """The log10 probability of each four-symbol code's last symbol after the others."""
-        dense = np.full(1, 1 / SYMBOLS, np.float32)
-        for order, (seen, probability, contexts, weight) in enumerate(self.levels, 1):
-            back = np.ones(1 << (BITS * (order - 1)), np.float32)
+        dense = np.full((1, SYMBOLS), 1 / SYMBOLS)
+        for order, (seen, share, contexts, weight) in enumerate(self.levels, 1):
+            back = np.ones(1 << (BITS * (order - 1)))
             back[contexts] = weight
-            lower = dense if order > 1 else np.full(SYMBOLS, dense[0], np.float32)
-            lower = lower.reshape(-1, SYMBOLS)
-            repeat = len(back) // len(lower)
-            dense = (back.reshape(repeat, len(lower), 1) * lower[None]).reshape(-1)
-            dense[seen] = probability
+            context = seen >> BITS
+            probability = share + back[context] * dense[context % len(dense), seen % SYMBOLS]
+            higher = np.empty((len(back) // len(dense), *dense.shape), np.float64 if order < ORDER else np.float32)
+            np.multiply(back.reshape(-1, len(dense), 1), dense, out=higher, casting="same_kind")
+            higher.reshape(-1)[seen] = probability
+            dense = higher.reshape(-1, SYMBOLS)
+        dense = dense.reshape(-1)
         return np.log10(dense, out=dense)
 
 
@@ -120,24 +125,23 @@ def train(counts: DataFrame) -> Model:
     for order in range(ORDER - 1, 0, -1):
         mask = (1 << (BITS * order)) - 1
         tables.insert(0, tables[0].groupBy(F.col("code").bitwiseAND(mask).alias("code")).agg(F.count("*").alias("n")))
-    levels, lower = [], None
-    for order, table in enumerate(tables, 1):
-        few = {r["n"]: r["count"] for r in table.where("n <= 4").groupBy("n").count().collect()}
-        d1, d2, d3 = _discounts(few)
-        discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        table = table.withColumn("context", F.shiftright("code", BITS))
-        contexts = table.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("weight"))
-        seen = table.join(contexts, "context")
-        if lower is None:
-            seen = seen.withColumn("below", F.lit(1 / SYMBOLS))
-        else:
-            mask = (1 << (BITS * (order - 1))) - 1
-            seen = seen.withColumn("suffix", F.col("code").bitwiseAND(mask)).join(lower, "suffix")
-        seen = seen.select("code", ((F.col("n") - discount) / F.col("total") + F.col("weight") * F.col("below")).alias("p"))
-        lower = seen.select(F.col("code").alias("suffix"), F.col("p").alias("below"))
-        codes_ = seen.toArrow().sort_by("code")
-        weights = contexts.select("context", "weight").toArrow().sort_by("context")
-        levels.append((codes_["code"].to_numpy(), codes_["p"].to_numpy().astype(np.float32), weights["context"].to_numpy(), weights["weight"].to_numpy().astype(np.float32)))
+    runs = written(reduce(DataFrame.union, [t.select(F.lit(order).alias("order"), "code", "n") for order, t in enumerate(tables, 1)]), "model-counts")
+    few = {order: {} for order in range(1, ORDER + 1)}
+    for r in runs.where("n <= 4").groupBy("order", "n").count().collect():
+        few[r["order"]][r["n"]] = r["count"]
+    of_order = F.array(*[F.array(*map(F.lit, _discounts(few[order]))) for order in few])
+    discount = of_order[F.col("order") - 1][F.least("n", F.lit(3)).cast("int") - 1]
+    context = Window.partitionBy("order", F.shiftright("code", BITS))  # at most one row for each symbol
+    total = F.sum("n").over(context)
+    shares = runs.withColumn("lost", discount).select(
+        "order", "code", ((F.col("n") - F.col("lost")) / total).alias("share"), (F.sum("lost").over(context) / total).alias("weight"))
+    found = shares.toArrow()
+    levels = []
+    for order in few:
+        level = found.filter(pc.equal(found["order"], order)).sort_by("code")
+        codes_ = level["code"].to_numpy()
+        contexts, first = np.unique(codes_ >> BITS, return_index=True)
+        levels.append((codes_, level["share"].to_numpy(), contexts, level["weight"].to_numpy()[first]))
     return Model(levels)
 
 

@@ -158,6 +158,17 @@ def test_kneser_ney_probabilities_add_up(spark):
     assert np.allclose(sums, 1, atol=1e-3)
 
 
+def test_kneser_ney_training_takes_few_jobs(spark):
+    """Each job leaves its plan and compiled code in the driver's memory, so their number matters on small tables too."""
+    counts = spark.range(5_000).select(F.col("id").cast("int").alias("code"), (F.col("id") % 7 + 1).alias("n")).localCheckpoint()
+    spark.sparkContext.setJobGroup("kneser-ney", "training")
+    try:
+        kneser_ney.train(counts)
+        assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("kneser-ney")) <= 20
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_superminhash_estimates_jaccard():
     rng = np.random.default_rng(1)
     errors = []
