@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, shards, suffix_dedup, superminhash
+from loglens.llm import decontamination, jobs, katz, kneser_ney, licenses, membership, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, shards, suffix_dedup, superminhash, word_model
 from loglens.llm.components import connected_components
 
 JOBS = [f for name, f in vars(jobs).items() if name.endswith("_job")]
@@ -169,6 +169,55 @@ def test_kneser_ney_training_takes_few_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_word_model_leaves_each_text_out(spark):
+    """Perplexities equal those of a plain model counted anew for each text from all others of its language."""
+    rows = [(0, "a b c a b d", "en", True), (1, "a b c e", "en", True), (2, "b c a b q", "en", True), (3, "a b c", "en", False), (4, None, "en", True),
+            (5, "a b z", "de", True), (6, "c a b c", "en", True), (7, "c a b c", "en", True), (8, "a B z", None, True), (9, "a b", None, None)]
+
+    def tokens(text):
+        return ["<start>", *(text or "").split(), "<end>"]
+
+    def counted(texts):
+        runs = {3: Counter(tuple(t[max(0, i - 2) : i + 1]) for t in map(tokens, texts) for i in range(1, len(t)))}
+        for n in (2, 1):
+            runs[n] = Counter()
+            for run, count in runs[n + 1].items():
+                runs[n][run[-n:]] += count if run[-n:][0] == "<start>" else 1
+        return runs
+
+    def chance(runs, loss, before, word, n):
+        if not n:
+            return 1 / word_model.LEAST_WORDS
+        before = before[-(n - 1):] if n > 1 else ()
+        after = {run: count for run, count in runs[n].items() if run[:-1] == before}
+        shorter = chance(runs, loss, before, word, n - 1)
+        if not after:
+            return shorter
+        seen, lost = after.get((*before, word), 0), sum(loss[n][min(count, 3)] for count in after.values())
+        return (seen - loss[n][min(seen, 3)] + lost * shorter) / sum(after.values())
+
+    scored = word_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, learned boolean"), F.col("learned")).collect()
+    assert sorted(r["doc_id"] for r in scored) == list(range(len(rows)))
+    for r in scored:
+        _, text, lang, _ = rows[r["doc_id"]]
+        learned = [(i, t) for i, t, other, known in rows if other == lang and known]
+        loss = {n: word_model.discounts([sum(c == i for c in runs.values()) for i in (1, 2, 3, 4)]) for n, runs in counted([t for _, t in learned]).items()}
+        runs, t = counted([t for i, t in learned if i != r["doc_id"]]), tokens(text)
+        total = sum(math.log10(chance(runs, loss, tuple(t[max(0, i - 2) : i]), t[i], 3)) for i in range(1, len(t)))
+        assert r["n_tokens"] == len(t) - 1 and r["log_perplexity"] == pytest.approx(-total / (len(t) - 1))
+
+
+def test_classifier_knows_words_not_only_letters(spark):
+    """Words that no trusted text holds are unlikely, though their letters follow each other as in trusted words."""
+    words = ["lantern", "harbour", "winter", "garden", "morning", "river", "market", "window"]
+    mixed = ["lanbour", "harden", "winning", "garter", "mortern", "rivet", "marden", "windour"]
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(words if i < 60 else mixed, k=80)), "en") for i in range(62)]
+    judged = quality_classifier.classify_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int"))
+    accepted = {r["doc_id"]: r["accepted"] for r in judged.collect()}
+    assert all(accepted[i] for i in range(60)) and not accepted[60] and not accepted[61]
+
+
 def test_superminhash_estimates_jaccard():
     rng = np.random.default_rng(1)
     errors = []
