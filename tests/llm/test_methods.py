@@ -232,6 +232,16 @@ def test_quality_bands_know_words_not_only_letters(spark):
     assert len(kept) == len(rows) and all(kept[i] for i in range(120)) and not any(kept[i] for i in range(120, 124))
 
 
+def test_questions_and_answers_survive_the_shuffle():
+    keys = np.unique(np.random.default_rng(2).integers(0, 2**64, 5_000, dtype=np.uint64))
+    data = shards.squeezed(keys, ascending=True)
+    assert (shards.opened(data, np.uint64, ascending=True) == keys).all() and len(data) < 8 * len(keys)
+    facts = np.zeros(5_000, word_model.FACTS)
+    facts["count"] = np.arange(5_000) % 3
+    data = shards.squeezed(facts)
+    assert (shards.opened(data, word_model.FACTS) == facts).all() and len(data) < len(facts)
+
+
 def test_superminhash_estimates_jaccard():
     rng = np.random.default_rng(1)
     errors = []
