@@ -272,6 +272,17 @@ def test_sketches_of_similar_sets_pass():
     assert passed[0.8] == 1 and passed[0.5] < 0.05
 
 
+def test_comparisons_need_few_joins(spark):
+    """Every join costs Spark's driver memory, and tables that grow with the input must not be broadcast from there."""
+    rows = lambda *found: spark.createDataFrame(found, "id long, group long, n long")
+    packed = lambda *items: shards.pack(np.array(items, np.uint64))[: near_duplicates.SET_BYTES * len(items)]
+    sets = [(i, 5, packed(*[k << 24 for k in items])) for i, items in enumerate([(1, 2, 3, 4, 5), (1, 2, 3, 4, 5), (6, 7, 8, 9, 10)])]
+    links = near_duplicates._links(rows((1, 0, 5), (2, 0, 5)), rows((0, 0, 5)), spark.createDataFrame(sets, "id long, n long, items binary"), 80)
+    assert [tuple(r) for r in links.collect()] == [(1, 0)]
+    plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Broadcast" not in plan and plan.count("Join") == 2
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(100, 101)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
