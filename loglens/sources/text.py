ingest_text_log_files: read small and gzip log files once for each output

Symptom: every text log file was read twice for the event table and twice more for the quarantine.
Evidence: each output first scanned all text to add up the bytes of file pieces, though only plain files above spark.sql.files.openCostInBytes are ever cut into pieces.
Fix: that first scan now opens only the files that Spark may cut; lines of all other files get their offsets from the one scan that reads them. A table whose file settings are lowered before it is read now fails instead of giving wrong offsets.
Effect: at 1 GB of input CPU 1072 -> 840 s, shuffle 3.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 7.65 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4142 -> 3712 s, shuffle 20.98 -> 20.95 GB, spill 0.00 -> 0.00 GB, read 68.66 -> 45.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 878 -> 922 s, shuffle 3.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 7.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -78,19 +78,28 @@ def scan_positioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     its line feed. A byte order mark at the start of a file is not counted.
 
     Spark reads a large file in pieces, each by one task and in order. A task adds up the bytes of its
-    lines as they pass. For what lies before a piece, a first scan adds up the bytes of every piece;
-    only files of several pieces need it, so that table has at most one row for each
-    ``spark.sql.files.maxPartitionBytes`` of text, and is broadcast.
+    lines as they pass. For what lies before a piece, a first scan adds up the bytes of every piece. It
+    reads only the files that Spark may cut, which are neither small nor gzip; all others are read once.
+    The table of pieces has at most one row for each ``spark.sql.files.maxPartitionBytes`` of text, and
+    is broadcast.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     size = F.octet_length("value").cast("long") + 1
-    pieces = raw.select(path.alias("_path"), start.alias("_start"), size.alias("_size")).groupBy("_path", "_start").agg(F.sum("_size").alias("_size"))
+    conf = spark._jsparkSession.sessionState().conf()
+    least = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())  # no piece is smaller, but for a file's last
+    may_be_cut = (F.col("_metadata.file_size") > least) & ~path.endswith(".gz")
+    whole, cut = raw.where(~may_be_cut), raw.where(may_be_cut)  # Spark opens only the files that a side needs
+
+    pieces = cut.select(path.alias("_path"), start.alias("_start"), size.alias("_size")).groupBy("_path", "_start").agg(F.sum("_size").alias("_size"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     later = pieces.withColumn("_before", F.sum("_size").over(earlier)).where(F.col("_before").isNotNull()).drop("_size")
-    lines = raw.select(path.alias("_path"), start.alias("_start"), F.col("value").alias("line"), bytes_before(F.xxhash64(path), start, size).alias("_in_piece"))
+    in_pieces = lambda files: files.select(path.alias("_path"), start.alias("_start"), F.col("value").alias("line"), bytes_before(F.xxhash64(path), start, size).alias("_in_piece"))
+    unforeseen = F.raise_error(F.lit("spark.sql.files settings were lowered after this table was made, so its offsets are unknown"))
+    lines = in_pieces(cut).join(F.broadcast(later), ["_path", "_start"], "left").unionByName(
+        in_pieces(whole).withColumn("_before", F.when(F.col("_start") == 0, F.lit(0).cast("long")).otherwise(unforeseen)))
     plain = F.url_decode(F.replace(F.regexp_replace("_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    return lines.join(F.broadcast(later), ["_path", "_start"], "left").select(
+    return lines.select(
         F.substr(plain, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 1)).alias("file_path"),
         (F.coalesce("_before", F.lit(0)) + F.col("_in_piece")).alias("byte_offset"),
         "line",

@@ -38,13 +38,13 @@ def write_logs(folder) -> dict[tuple[str, int], str]:
     return expected
 
 
-@pytest.mark.parametrize("piece", ["64", "257", "1000", "128m"])
-def test_offsets_do_not_depend_on_how_files_are_cut(spark, tmp_path, piece):
+@pytest.mark.parametrize("piece, least", [("64", "0"), ("257", "0"), ("1000", "0"), ("128m", "0"), ("1000", "1000"), ("128m", "4m")])
+def test_offsets_do_not_depend_on_how_files_are_cut(spark, tmp_path, piece, least):
     expected = write_logs(tmp_path)
     names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.execution.arrow.maxRecordsPerBatch")
     before = {n: spark.conf.get(n) for n in names}
     try:
-        for n, value in zip(names, (piece, "0", "7")):
+        for n, value in zip(names, (piece, least, "7")):
             spark.conf.set(n, value)
         rows = scan_positioned_lines(spark, str(tmp_path))
         found = [((r["file_path"], r["byte_offset"]), r["line"]) for r in rows.collect()]
@@ -57,6 +57,20 @@ def test_offsets_do_not_depend_on_how_files_are_cut(spark, tmp_path, piece):
     assert errors == {k for k, line in expected.items() if "ERROR" in line}
 
 
+def test_files_that_are_not_cut_are_read_once(spark, tmp_path):
+    expected = write_logs(tmp_path)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what each scan read
+        rows = scan_positioned_lines(spark, str(tmp_path))
+        assert len(rows.collect()) == len(expected)
+        scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        read = [scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(read) == len(expected)
+
+
 def test_text_files_become_events_and_quarantine(spark, tmp_path):
     expected = write_logs(tmp_path / "logs")
     files = spark.createDataFrame([("/api/app.2026-03-02.0.log", "api", dt.date(2026, 3, 2))], FILES)
