@@ -207,6 +207,21 @@ def test_word_model_leaves_each_text_out(spark):
         assert r["n_tokens"] == len(t) - 1 and r["log_perplexity"] == pytest.approx(-total / (len(t) - 1))
 
 
+def test_word_model_reads_its_questions_once(spark):
+    """The questions hold every distinct run of words, so a second reader would cost much; odd rows are scored all the same."""
+    rows = [(1, "a b c", "en"), (1, "a b c", "en"), (1, "b c d", "en"), (None, "a b", None), (2, None, "en"), (3, "", None)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are read again
+        scored = word_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+        found = scored.collect()
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("hashpartitioning(shard") == word_model.ORDER
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in found) == Counter([(1, 4), (1, 4), (1, 4), (None, 3), (2, 1), (3, 1)])
+
+
 def test_classifier_knows_words_not_only_letters(spark):
     """Words that no trusted text holds are unlikely, though their letters follow each other as in trusted words."""
     words = ["lantern", "harbour", "winter", "garden", "morning", "river", "market", "window"]
